@@ -135,6 +135,22 @@ class LayerStore:
         )
         aligned.write.insertInto(f"{quote(layer)}.{quote(table)}")
 
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
+        """Write ``df`` into a table partitioned by ``partition_by``.
+
+        Only the partitions present in ``df`` are replaced (dynamic partition
+        overwrite), so rerunning one day rewrites that day alone.
+        """
+        self.ensure_layer(layer)
+        name = f"{quote(layer)}.{quote(table)}"
+        if not self.exists(layer, table):
+            (df.write.partitionBy(*partition_by).format("parquet")
+             .option("path", f"{self.table_dir(layer, table)}/data").saveAsTable(name))
+            return
+        order = self.table(layer, table).columns
+        (df.select(*[F.col(quote(c)) for c in order]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").insertInto(name))
+
     # -- run ledger ---------------------------------------------------------
     def ledger_path(self, job: str) -> str:
         return f"{self.root}/_runs/{job}"
