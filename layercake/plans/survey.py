@@ -83,12 +83,15 @@ def survey_header_resolution(spark: SparkSession, bronze: DataFrame) -> DataFram
     )
 
 
-def survey_data_transformed(bronze: DataFrame, other_currency_literal: bool = False) -> DataFrame:
+def survey_data_transformed(
+    bronze: DataFrame, other_currency_literal: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """Silver: short names and the submission date; text left as it is.
 
     ``other_currency_literal=True`` writes the currency question text into
     other_currency on every row instead of the answer, reproducing an old
-    quoting mistake for callers that depend on it.
+    quoting mistake for callers that depend on it. Input columns named in
+    ``keep`` are carried along after the silver columns.
     """
     cols = []
     for silver, source in resolve_survey_headers(bronze.columns):
@@ -98,6 +101,7 @@ def survey_data_transformed(bronze: DataFrame, other_currency_literal: bool = Fa
             cols.append(F.lit(OTHER_CURRENCY_QUESTION).alias(silver))
         else:
             cols.append(F.col(quote(source)).alias(silver))
+    cols.extend(F.col(quote(k)) for k in keep or [])
     return bronze.select(*cols)
 
 
