@@ -99,14 +99,18 @@ class LayerStore:
             f"{layer}.{table}", path=location, source="parquet", schema=schema
         )
 
-    def replace(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> Commit:
-        """Replace the table's rows and schema with ``df``."""
+    def write_version(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> Commit:
+        """Write ``df`` to a new version folder of the table without publishing it."""
         self.check_layer(layer)
-        version = version or uuid.uuid4().hex
-        location, rows = self._write_version(df, layer, table, version)
-        self.publish(layer, table, location, df.schema)
+        location, rows = self._write_version(df, layer, table, version or uuid.uuid4().hex)
         return Commit(f"{layer}.{table}", location, rows)
 
+    def replace(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> Commit:
+        """Replace the table's rows and schema with ``df``."""
+        commit = self.write_version(df, layer, table, version)
+        self.publish(layer, table, commit.location, df.schema)
+        return commit
+
     def append(self, df: DataFrame, layer: str, table: str, mode: str = "append") -> None:
         """Add rows, creating the table when absent.
 

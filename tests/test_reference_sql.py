@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 
 PLANS = os.path.join(os.path.dirname(__file__), "..", "layercake", "plans")
 SOURCES = os.path.join(os.path.dirname(__file__), "..", "layercake", "sources")
+STREAMING = os.path.join(os.path.dirname(__file__), "..", "layercake", "streaming")
 TABLES = ["user_feed", "cart_feed", "api_responses", "survey_responses"]
 
 QUERIES = {
@@ -60,8 +61,9 @@ ALL = {**QUERIES, **extra_queries()}
 @pytest.mark.parametrize("name", sorted(ALL))
 def test_matches_reference_sql(spark, sf001, name):
     path = os.path.join(PLANS, f"{name}.sql")
-    if not os.path.exists(path):
-        path = os.path.join(SOURCES, f"{name}.sql")
+    for folder in (SOURCES, STREAMING):
+        if not os.path.exists(path):
+            path = os.path.join(folder, f"{name}.sql")
     if not os.path.exists(path):
         pytest.skip("no reference statement")
     sql = open(path).read()
