@@ -18,7 +18,7 @@ from layercake.functions import coerce_text_number, to_day
 from layercake.operators import group_aggregate, quote, resolve_long_headers
 from layercake.sources.feeds import read_survey
 from layercake.plans.refresh import RefreshJob
-from layercake.sources.layers import LayerStore
+from layercake.sources.layers import LayerStore, sql_query_source
 
 # Silver column names, in order, each with the landing-table column it reads
 # and the worksheet question it answers. Long questions are known only by
@@ -229,3 +229,16 @@ def survey_refresh_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     first = SurveyJob(store, responses)
     first.run(["1", "2"])
     return SurveyJob(store, responses, run_id=first.run_id).run()
+
+
+# The gold stage's read of silver, as SQL text over the layer tables.
+GOLD_INPUT_SQL = (
+    "SELECT industry, country, gender, education_level, annual_salary "
+    "FROM silver_layer.survey_data_transformed"
+)
+
+
+def sql_query_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land bronze and silver survey tables, then read them back with SQL text."""
+    SurveyJob(LayerStore(spark), read_survey(spark, data_dir)).run(["1", "2"])
+    return sql_query_source(spark, GOLD_INPUT_SQL)

@@ -7,15 +7,18 @@ still count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from layercake.plans.cart_reports import line_totals, sum_present
-from layercake.streaming.common import fresh_stream_dir, read_table_stream, run_available, write_batch
+from layercake.streaming.common import (
+    event_time,
+    fresh_stream_dir,
+    read_table_stream,
+    run_available,
+    wall_clock,
+    write_batch,
+)
 
 LINE_COLUMNS = ["cart_id", "cart_userId", "cart_total", "fetched_at", "landed_at", "line_pos", "product_id",
                 "title", "price", "quantity", "total", "discountPercentage", "discountedTotal"]
@@ -28,7 +31,7 @@ def cart_lines_stream(pulls: DataFrame, replay_window: str = "1 day") -> DataFra
     included, so deduplication keyed on the whole row with a watermark on
     landed_at keeps only a bounded window of keys in state.
     """
-    timed = pulls.withColumn("_landed", F.col("landed_at").cast("timestamp"))
+    timed = pulls.withColumn("_landed", event_time("landed_at"))
     distinct = timed.withWatermark("_landed", replay_window).dropDuplicates()
     lines = distinct.select(
         F.col("id").alias("cart_id"), F.col("userId").alias("cart_userId"), F.col("total").alias("cart_total"),
@@ -58,60 +61,34 @@ def cart_feed_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # -- daily revenue ------------------------------------------------------------
-DELTA_SCHEMA = "day date, cart_id bigint, new_cart int, revenue double"
-STATE_SCHEMA = "seen array<string>"
-
-
-def _cart_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per (day, cart): fingerprints of the distinct rows already counted."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen = set(state.get[0]) if state.exists else set()
-    new_cart = 0 if state.exists else 1
-    revenue = 0.0
-    for pdf in batches:
-        for fp, rev in zip(pdf["fp"], pdf["rev"]):
-            if fp in seen:
-                continue
-            seen.add(fp)
-            if rev is not None and not pd.isna(rev):
-                revenue += float(rev)
-    state.update((sorted(seen),))
-    state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 5 * 86_400_000)
-    if new_cart or revenue:
-        yield pd.DataFrame({"day": [key[0]], "cart_id": [key[1]], "new_cart": [new_cart], "revenue": [revenue]})
-
-
-def revenue_deltas(pulls: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Per micro-batch: newly seen carts and new revenue of each (day, cart).
-
-    The state key is (day, cart), which a handful of pulls share, so no key
-    holds a whole day. A row's fingerprint is a SHA-256 of its JSON text.
-    """
-    timed = pulls.withColumn("_fetched", F.col("fetched_at").cast("timestamp"))
-    rows = timed.withWatermark("_fetched", lateness).select(
-        F.col("fetched_at").cast("date").alias("day"), F.col("id").alias("cart_id"), "_fetched",
-        F.sha2(F.to_json(F.struct(*[F.col(c) for c in pulls.columns])), 256).alias("fp"),
-        sum_present(line_totals(F.col("products"))).alias("rev"),
-    )
-    return rows.groupBy("day", "cart_id").applyInPandasWithState(
-        _cart_day, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
+def cart_day_revenue(pulls: DataFrame, lateness: str = "4 days") -> DataFrame:
+    """Streaming revenue of each (one-day window, cart), over distinct pulled rows.
 
-def daily_revenue_windows(deltas: DataFrame) -> DataFrame:
-    """One-day windows (midnight to midnight) with distinct carts and revenue, from stored deltas."""
-    daily = deltas.groupBy("day").agg(F.sum("new_cart").cast("long").alias("carts"),
-                                      F.sum("revenue").alias("revenue"))
-    start = F.to_timestamp_ntz(F.date_format("day", "yyyy-MM-dd"))
+    Exact repeats are dropped first (the whole row is the key, fetched_at's
+    watermark bounds the state); the aggregation then keeps one small state
+    row per (day, cart), so no key holds a whole day. In update mode each
+    micro-batch emits the (day, cart) pairs it changed.
+    """
+    timed = pulls.withColumn("_fetched", event_time("fetched_at"))
+    distinct = timed.withWatermark("_fetched", lateness).dropDuplicates()
+    return distinct.groupBy(F.window("_fetched", "1 day").alias("w"), F.col("id").alias("cart_id")).agg(
+        F.sum(sum_present(line_totals(F.col("products")))).alias("revenue")
+    ).select(F.col("w.start").alias("_start"), "cart_id", "revenue")
+
+
+def daily_revenue_windows(updates: DataFrame) -> DataFrame:
+    """Final windows from the stored updates: the latest value of each (day, cart), rolled up by day."""
+    w = Window.partitionBy("_start", "cart_id").orderBy(F.col("batch_id").desc())
+    latest = updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    daily = latest.groupBy("_start").agg(F.count(F.lit(1)).alias("carts"), F.sum("revenue").alias("revenue"))
+    start = wall_clock(F.col("_start"))
     return daily.select(start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"),
                         "carts", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
 def stream_daily_revenue(pulls: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Start the windowed revenue stream; deltas land per micro-batch under ``sink``."""
-    writer = (revenue_deltas(pulls).writeStream.option("checkpointLocation", checkpoint)
+    """Start the windowed revenue stream; each micro-batch's updates land under ``sink``."""
+    writer = (cart_day_revenue(pulls).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -120,5 +97,5 @@ def stream_daily_revenue(pulls: DataFrame, sink: str, checkpoint: str, available
 
 def stream_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_stream_dir(spark, "daily_revenue")
-    run_available(stream_daily_revenue(read_table_stream(spark, data_dir, "cart_feed"), f"{base}/deltas", f"{base}/cp"))
-    return daily_revenue_windows(spark.read.parquet(f"{base}/deltas"))
+    run_available(stream_daily_revenue(read_table_stream(spark, data_dir, "cart_feed"), f"{base}/updates", f"{base}/cp"))
+    return daily_revenue_windows(spark.read.parquet(f"{base}/updates"))
