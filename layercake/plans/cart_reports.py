@@ -150,13 +150,12 @@ def cart_refetch_diff(carts: DataFrame) -> DataFrame:
     becomes a map from line to multiplicity; a window over one cart's pulls
     (a cart is pulled a handful of times) pairs it with the previous pull.
     """
-    lines = F.transform(
-        F.coalesce(F.col("products"), F.array().cast("array<struct<id:bigint,quantity:string>>")),
-        lambda p: F.struct(p.getField("id").alias("id"), p.getField("quantity").alias("quantity")),
+    projected = F.transform(
+        "products", lambda p: F.struct(p.getField("id").alias("id"), p.getField("quantity").alias("quantity"))
     )
+    lines = F.coalesce(projected, F.array().cast("array<struct<id:bigint,quantity:string>>"))
     pulls = distinct_pulls(carts).select(F.col("id").alias("cart_id"), "fetched_at", lines.alias("lines"))
-    # Rows of one cart at the same fetched_at count as one pull: keep the union of their lines
-    # only if they are identical; otherwise each row is compared with the previous distinct time.
+    # Each distinct row is compared with every distinct row of the cart's previous fetch time.
     w = Window.partitionBy("cart_id").orderBy("fetched_at")
     times = pulls.select("cart_id", "fetched_at").distinct().withColumn(
         "previous_fetched_at", F.lag("fetched_at").over(w)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from layercake.plans.carts import customer_sales_summary, enriched_from_feeds, gold_input
 from layercake.plans.survey import salaried, survey_data, survey_data_transformed
+
+__all__ = ["salaried"]
 from layercake.sources.feeds import read_carts, read_survey, read_users
 
 
@@ -83,29 +85,57 @@ SALARY_FEATURES = ["industry", "country", "us_state", "age_range", "total_years_
                    "field_years_experience", "education_level", "gender"]
 
 
+def _encode(train: DataFrame, rows: DataFrame, mean: float, shrink: float, folds: int | None = None) -> DataFrame:
+    """Replace each feature by its category's shrunk mean deviation of ln(salary) in ``train``.
+
+    dev(c) = n_c / (n_c + shrink) * (mean_c - mean); unseen categories get 0.
+    With ``folds`` the rows are the training rows themselves and each row's
+    deviation leaves its own fold out, so the model is fitted on encodings it
+    did not see the labels of. Encoding tables have one row per category (and
+    fold) and are joined on it.
+    """
+    out = rows
+    for c in SALARY_FEATURES:
+        if folds is None:
+            enc = train.groupBy(c).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
+            keys = [c]
+        else:
+            whole = train.groupBy(c).agg(F.sum("label").alias("_ts"), F.count(F.lit(1)).alias("_tn"))
+            part = train.groupBy(c, "_fold").agg(F.sum("label").alias("_fs"), F.count(F.lit(1)).alias("_fn"))
+            enc = part.join(whole, c).select(c, "_fold", (F.col("_ts") - F.col("_fs")).alias("_s"),
+                                             (F.col("_tn") - F.col("_fn")).alias("_n"))
+            keys = [c, "_fold"]
+        dev = F.when(F.col("_n") > 0, F.col("_n") / (F.col("_n") + shrink) * (F.col("_s") / F.col("_n") - mean))
+        out = out.join(enc.select(*keys, dev.alias(f"{c}_dev")), keys, "left").fillna(0.0, subset=[f"{c}_dev"])
+    return out
+
+
 def salary_model(silver: DataFrame, train_until: date = date(2026, 4, 29),
-                 low: float = 10000.0, high: float = 1000000.0) -> DataFrame:
+                 low: float = 10000.0, high: float = 1000000.0, shrink: float = 20.0) -> DataFrame:
     """Predict USD salaries from survey answers: trained on early responses, scored on later ones.
 
-    Ridge regression on ln(salary) over one-hot answers (NULL is its own
-    category; categories unseen in training fall into one shared bucket).
+    Each answer becomes the shrunk mean deviation of ln(salary) for its
+    category in the training rows (NULL is its own category); a linear model
+    over those eight numbers predicts ln(salary). Few parameters keep a weak,
+    noisy signal from being overfitted.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     rows = salaried(silver).where((F.col("currency") == "USD") & F.col("salary").between(low, high))
     rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit("(missing)")) for c in SALARY_FEATURES})
     rows = rows.withColumn("label", F.log("salary"))
-    train = rows.where(F.col("survey_date") <= F.lit(train_until))
+    train = rows.where(F.col("survey_date") <= F.lit(train_until)).withColumn(
+        "_fold", F.pmod(F.xxhash64(*SALARY_FEATURES, "salary", "survey_date", F.monotonically_increasing_id()), F.lit(5))
+    ).cache()
     test = rows.where(F.col("survey_date") > F.lit(train_until))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in SALARY_FEATURES]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in SALARY_FEATURES],
-                                outputCols=[f"{c}_v" for c in SALARY_FEATURES], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in SALARY_FEATURES], outputCol="features"))
-    stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+    mean = train.agg(F.avg("label")).first()[0]
+    if mean is None:
+        return test.select("submitted_at", "salary", F.lit(None).cast("double").alias("predicted_salary"))
+    assemble = VectorAssembler(inputCols=[f"{c}_dev" for c in SALARY_FEATURES], outputCol="features")
+    fitted = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(
+        assemble.transform(_encode(train, train, mean, shrink, folds=5)))
+    scored = fitted.transform(assemble.transform(_encode(train, test, mean, shrink)))
     return scored.select("submitted_at", "salary", F.exp("prediction").alias("predicted_salary"))
 
 

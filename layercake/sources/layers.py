@@ -147,13 +147,19 @@ class LayerStore:
         """
         self.ensure_layer(layer)
         name = f"{quote(layer)}.{quote(table)}"
+        path = f"{self.table_dir(layer, table)}/data"
+        if self.exists(layer, table):
+            df = df.select(*[F.col(quote(c)) for c in self.table(layer, table).columns])
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
         if not self.exists(layer, table):
-            (df.write.partitionBy(*partition_by).format("parquet")
-             .option("path", f"{self.table_dir(layer, table)}/data").saveAsTable(name))
-            return
-        order = self.table(layer, table).columns
-        (df.select(*[F.col(quote(c)) for c in order]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(name))
+            fields = [f for f in df.schema.fields if f.name not in partition_by]
+            fields += [df.schema[c] for c in partition_by]
+            cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+            parts = ", ".join(quote(c) for c in partition_by)
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {name}")
 
     # -- run ledger ---------------------------------------------------------
     def ledger_path(self, job: str) -> str:

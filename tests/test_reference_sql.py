@@ -44,6 +44,7 @@ QUERIES = {
     "duplicate_line_report": R.duplicate_line_report_job,
     "measure_parse_failures": R.measure_parse_failures_job,
     "product_revenue_moving_average": R.product_revenue_moving_average_job,
+    "cart_refetch_diff": R.cart_refetch_diff_job,
 }
 
 
