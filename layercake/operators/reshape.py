@@ -51,12 +51,15 @@ def explode_with_parent(
     meta: Sequence[str] = (),
     meta_prefix: str = "",
     position: str | None = None,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per element of the struct array ``record_path``.
 
     The element's fields come first, then the parent fields in ``meta``, each
     renamed with ``meta_prefix``. Empty and NULL arrays give no rows. With
-    ``position`` the 0-based element index is kept under that name.
+    ``position`` the 0-based element index is kept under that name. With
+    ``fields`` only those element fields are kept, and only they are read
+    from a columnar source.
     """
     if record_path not in df.columns:
         raise KeyError(f"column {record_path!r} is absent")
@@ -64,6 +67,9 @@ def explode_with_parent(
     if missing:
         raise KeyError(f"parent columns {missing} are absent")
     parent = [F.col(quote(m)).alias(meta_prefix + m) for m in meta]
+    if fields is not None:
+        array = F.arrays_zip(*[F.col(quote(record_path)).getField(f).alias(f) for f in fields])
+        df = df.withColumn(record_path, array)
     if position is None:
         return df.select(F.inline(F.col(quote(record_path))), *parent)
     exploded = df.select(

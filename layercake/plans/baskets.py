@@ -17,17 +17,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.plans.cart_reports import latest_pulls
 from layercake.session import checkpoint_dir
 from layercake.sources.feeds import read_carts
 
 
 def transactions(carts: DataFrame) -> DataFrame:
     """(cart_id, items): distinct non-NULL product ids of each cart's latest pull, sorted."""
-    latest = latest_pulls(carts)
-    items = F.array_sort(F.array_distinct(F.filter(F.transform("products", lambda p: p.getField("id")),
-                                                   lambda x: x.isNotNull())))
-    return latest.select("cart_id", F.coalesce(items, F.array().cast("array<bigint>")).alias("items"))
+    ids = F.array_sort(F.array_distinct(F.filter(F.col("products.id"), lambda x: x.isNotNull())))
+    slim = carts.select("id", "fetched_at", "landed_at", "page_no", "pos_in_page",
+                        F.coalesce(ids, F.array().cast("array<bigint>")).alias("items"))
+    latest = slim.groupBy("id").agg(F.max(F.struct("fetched_at", "landed_at", "page_no", "pos_in_page", "items")).alias("r"))
+    return latest.select(F.col("id").alias("cart_id"), "r.items")
 
 
 def product_pair_counts(carts: DataFrame, min_carts: int = 3) -> DataFrame:

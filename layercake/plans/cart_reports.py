@@ -61,19 +61,6 @@ def pulled_lines(carts: DataFrame) -> DataFrame:
     ).select("cart_id", "userId", "fetched_at", F.col("line_pos").cast("int").alias("line_pos"), "line.*")
 
 
-def latest_pulls(carts: DataFrame) -> DataFrame:
-    """Latest row of each cart: greatest fetched_at, then landed_at, page_no, pos_in_page.
-
-    A max over a struct is a hash-partial aggregate, so a cart pulled many
-    times is reduced before the shuffle.
-    """
-    latest = carts.groupBy("id").agg(
-        F.max(F.struct("fetched_at", "landed_at", "page_no", "pos_in_page", "userId", "total", "products"))
-        .alias("r")
-    )
-    return latest.select(F.col("id").alias("cart_id"), "r.*")
-
-
 # -- latest state and basket shapes -----------------------------------------
 def cart_latest_state(carts: DataFrame) -> DataFrame:
     """Owner, line count, stated total and sum of line totals of each cart's latest pull."""
@@ -203,7 +190,7 @@ def users_without_carts(users: DataFrame, carts: DataFrame) -> DataFrame:
 
 def email_domain_customers(users: DataFrame) -> DataFrame:
     """Customers (first record per id) per email domain."""
-    customers = clean_customers(customer_details_raw(users))
+    customers = clean_customers(customer_details_raw(users), keep=["email"])
     return (
         customers.select(email_domain("email").alias("domain"))
         .where(F.col("domain").isNotNull())
@@ -223,7 +210,7 @@ def country_name_variants(users: DataFrame) -> DataFrame:
 
 def state_customer_reach(users: DataFrame, carts: DataFrame) -> DataFrame:
     """Share of known customers per company country and state who bought anything."""
-    customers = clean_customers(customer_details_raw(users)).where(
+    customers = clean_customers(customer_details_raw(users), keep=["country", "state"]).where(
         F.col("country").isNotNull() & F.col("state").isNotNull()
     ).select("userId", "country", "state")
     buyers = gold_input(enriched_from_feeds(users, carts)).select("userId").distinct().withColumn("_b", F.lit(1))
@@ -293,7 +280,7 @@ def revenue_by_age_band_gender(users: DataFrame, carts: DataFrame) -> DataFrame:
     per_cart = gold_input(enriched_from_feeds(users, carts)).groupBy("userId", "cart_id").agg(
         F.sum("product_total").alias("revenue")
     )
-    people = clean_customers(customer_details_raw(users)).select(
+    people = clean_customers(customer_details_raw(users), keep=["age", "gender"]).select(
         "userId", (F.floor(F.col("age") / 10) * 10).cast("long").alias("age_band"), "gender"
     )
     return group_aggregate(

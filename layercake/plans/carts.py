@@ -88,19 +88,26 @@ def carts_record_raw(carts: DataFrame, load_time: datetime | None = None) -> Dat
 
     Carts whose products are empty or NULL give no rows. Text measures stay text.
     """
-    lines = explode_with_parent(carts, "products", meta=["id", "userId", "total"], meta_prefix="cart_")
-    lines = lines.withColumn("loading_datetime", load_stamp(load_time))
-    return drop_columns(lines, ["thumbnail"])
+    element = carts.schema["products"].dataType.elementType
+    kept = [f.name for f in element.fields if f.name != "thumbnail"]
+    lines = explode_with_parent(carts, "products", meta=["id", "userId", "total"], meta_prefix="cart_", fields=kept)
+    return lines.withColumn("loading_datetime", load_stamp(load_time))
 
 
 # -- silver -----------------------------------------------------------------
-def clean_customers(customers_raw: DataFrame) -> DataFrame:
-    """First record per user id in read order, renamed to userId, NULL names as ''."""
+def clean_customers(customers_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """First record per user id in read order, renamed to userId, NULL names as ''.
+
+    ``keep`` limits the carried columns (besides id and the read order), so
+    the dedup shuffles and reads only what the caller uses.
+    """
+    if keep is not None:
+        wanted = ["id", *[c for c in keep if c not in ("id", "userId")], *READ_ORDER]
+        customers_raw = customers_raw.select(*wanted)
     first = dedup_keep_first(customers_raw, ["id"], READ_ORDER)
     first = rename_mapped(first, {"id": "userId"})
-    return first.withColumns(
-        {"first_name": fill_null_text("first_name"), "last_name": fill_null_text("last_name")}
-    )
+    names = {c: fill_null_text(c) for c in ("first_name", "last_name") if c in first.columns}
+    return first.withColumns(names) if names else first
 
 
 def clean_lines(lines_raw: DataFrame) -> DataFrame:
@@ -122,9 +129,8 @@ def cart_user_enriched(customers_raw: DataFrame, lines_raw: DataFrame) -> DataFr
     An owner that was never loaded leaves every customer column NULL; a loaded
     owner without names gets ''.
     """
-    customers = clean_customers(customers_raw).select(
-        "userId", "first_name", "last_name", "email", "phone", "city", "state", "country"
-    )
+    contact = ["first_name", "last_name", "email", "phone", "city", "state", "country"]
+    customers = clean_customers(customers_raw, keep=contact).select("userId", *contact)
     joined = left_join_enrich(clean_lines(lines_raw), customers, on="userId")
     joined = joined.withColumn("customer_name", join_names("first_name", "last_name"))
     return joined.select(*SILVER_COLUMNS)

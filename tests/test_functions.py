@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
-
 from layercake.functions import coerce_text_number, join_names, safe_divide
 from layercake.operators import resolve_long_headers
 
@@ -50,4 +48,3 @@ def test_no_python_in_enrichment_plan(spark, sf001):
 
     plan = C._enriched(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan and "BatchEvalPython" not in plan
-    del F
