@@ -37,21 +37,28 @@ class RefreshJob:
     def build(self, table: str) -> DataFrame:
         raise NotImplementedError
 
+    def _run_table(self, layer: str, table: str, done: dict[str, Commit]) -> Commit:
+        name = f"{layer}.{table}"
+        if name in done:
+            c = done[name]
+            schema = self.store.spark.read.parquet(c.location).schema
+            self.store.publish(layer, table, c.location, schema)
+            return c
+        version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
+        commit = self.store.replace(self.build(table), layer, table, version=version)
+        self.store.record(self.name, self.run_id, commit)
+        return commit
+
     def _run_stage(self, stage: str, done: dict[str, Commit]) -> list[Commit]:
-        out = []
-        for layer, table in self.tables[stage]:
-            name = f"{layer}.{table}"
-            if name in done:
-                c = done[name]
-                schema = self.store.spark.read.parquet(c.location).schema
-                self.store.publish(layer, table, c.location, schema)
-                out.append(c)
-                continue
-            version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
-            commit = self.store.replace(self.build(table), layer, table, version=version)
-            self.store.record(self.name, self.run_id, commit)
-            out.append(commit)
-        return out
+        """Build a stage's tables; independent tables of one stage are built at once."""
+        tables = self.tables[stage]
+        for layer in {layer for layer, _ in tables}:
+            self.store.ensure_layer(layer)
+        if len(tables) == 1:
+            return [self._run_table(*tables[0], done)]
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = [pool.submit(self._run_table, layer, table, done) for layer, table in tables]
+            return [f.result() for f in futures]
 
     def run(self, stages: Iterable[str] | None = None) -> DataFrame:
         """Run the named stages (all by default) in order; return the manifest.
