@@ -92,12 +92,20 @@ class LayerStore:
         return location, int(obs.get["rows"])
 
     def publish(self, layer: str, table: str, location: str, schema: StructType) -> None:
-        """Point catalog table ``layer.table`` at a fully written folder."""
+        """Point catalog table ``layer.table`` at a fully written folder.
+
+        With an unchanged schema the table's location is swapped in one
+        catalog operation; a new schema drops and recreates the table entry
+        (the data folders are kept either way).
+        """
         self.ensure_layer(layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {quote(layer)}.{quote(table)}")
-        self.spark.catalog.createTable(
-            f"{layer}.{table}", path=location, source="parquet", schema=schema
-        )
+        name = f"{quote(layer)}.{quote(table)}"
+        if self.exists(layer, table) and self.table(layer, table).schema == schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(f"{layer}.{table}", path=location, source="parquet", schema=schema)
 
     def write_version(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> Commit:
         """Write ``df`` to a new version folder of the table without publishing it."""

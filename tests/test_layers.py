@@ -90,3 +90,23 @@ def test_partitioned_rewrite_replaces_one_day(spark, store):
                              "gold_layer", "daily", ["d"])
     got = sorted((r.d, r.c, r.v) for r in store.table("gold_layer", "daily").collect())
     assert got == [("2026-03-02", "A", 1.0), ("2026-03-03", "B", 5.0)]
+
+
+def test_gold_failure_then_resume(spark, store, sf0001):
+    users, carts = read_users(spark, sf0001), read_carts(spark, sf0001)
+    C.CartSalesJob(store, users, carts).run()
+    expected = {t: rows_of(store.table("gold_layer", t)) for t in C.GOLD_TABLES}
+
+    class Stopping(C.CartSalesJob):
+        def build(self, table):
+            if table == "state_sales_summary":
+                raise RuntimeError("stopped while building a gold table")
+            return super().build(table)
+
+    broken = Stopping(store, users, carts)
+    with pytest.raises(RuntimeError):
+        broken.run()
+    resumed = C.CartSalesJob(store, users, carts, run_id=broken.run_id).run()
+    assert resumed.count() == 7
+    for t in C.GOLD_TABLES:
+        assert rows_of(store.table("gold_layer", t)) == expected[t]
