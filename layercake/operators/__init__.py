@@ -3,11 +3,12 @@
 from layercake.operators.aggregate import (
     agg_count,
     agg_count_distinct,
+    agg_exact_sum,
     agg_mean,
     agg_sum,
     group_aggregate,
 )
-from layercake.operators.dedup import dedup_keep_first, distinct_rows
+from layercake.operators.dedup import dedup_keep_first, distinct_rows, read_position
 from layercake.operators.join import left_join_enrich
 from layercake.operators.order import preview_rows, rank_within, sort_desc
 from layercake.operators.reshape import (
@@ -27,6 +28,7 @@ from layercake.operators.reshape import (
 __all__ = [
     "agg_count",
     "agg_count_distinct",
+    "agg_exact_sum",
     "agg_mean",
     "agg_sum",
     "alias_headers",
@@ -41,6 +43,7 @@ __all__ = [
     "literal_column",
     "preview_rows",
     "quote",
+    "read_position",
     "rank_within",
     "rename_mapped",
     "rename_positional",

@@ -20,6 +20,29 @@ def agg_sum(c: str) -> Column:
     return F.coalesce(F.sum(F.col(quote(c))), F.lit(0).cast("double"))
 
 
+def agg_exact_sum(c: str, scale: int = 10) -> Column:
+    """Sum of a double column that does not depend on the order of addition.
+
+    Finite values are summed as DECIMAL(38, scale) and the total turned back
+    into a double, so equal amounts always compare equal (ranks and ties stay
+    stable across runs). Infinities and NaN follow IEEE rules: any NaN, or
+    both infinities, give NaN; otherwise an infinity wins. All NULL gives 0.
+    """
+    x = F.col(quote(c))
+    inf = float("inf")
+    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(inf)), x)
+    total = F.sum(finite.cast(f"decimal(38,{scale})")).cast("double")
+    pos = F.max(F.when(x == F.lit(inf), 1))
+    neg = F.max(F.when(x == F.lit(-inf), 1))
+    nan = F.max(F.when(F.isnan(x), 1))
+    return (
+        F.when(nan.isNotNull() | (pos.isNotNull() & neg.isNotNull()), F.lit(float("nan")))
+        .when(pos.isNotNull(), F.lit(inf))
+        .when(neg.isNotNull(), F.lit(-inf))
+        .otherwise(F.coalesce(total, F.lit(0.0)))
+    )
+
+
 def agg_count_distinct(c: str) -> Column:
     """Exact number of distinct non-NULL values."""
     return F.count_distinct(F.col(quote(c)))
@@ -37,6 +60,7 @@ def agg_count(c: str) -> Column:
 
 MEASURES = {
     "sum": agg_sum,
+    "exact_sum": agg_exact_sum,
     "nunique": agg_count_distinct,
     "mean": agg_mean,
     "count": agg_count,
@@ -48,7 +72,8 @@ MEASURES = {
 def group_aggregate(df: DataFrame, keys: Sequence[str], **measures: tuple[str, str]) -> DataFrame:
     """Group on ``keys`` and compute ``name=(column, function)`` measures.
 
-    Functions: sum, nunique, mean, count, min, max.
+    Functions: sum, exact_sum (order-independent, for money), nunique,
+    mean, count, min, max.
     """
     keys = list(keys)
     cond = None

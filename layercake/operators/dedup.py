@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layercake.operators.reshape import quote
@@ -30,6 +31,20 @@ def dedup_keep_first(
     return out.select(*[F.col(quote(c)) for c in df.columns])
 
 
+def read_position(df: DataFrame) -> Column:
+    """Where each row sits in its source: (file path, row index in the file).
+
+    File sources expose this as hidden metadata through projections and
+    filters. For other DataFrames the scan order of Spark's monotonically
+    increasing id stands in.
+    """
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index").schema
+        return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    except AnalysisException:
+        return F.struct(F.lit(""), F.monotonically_increasing_id())
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove whole-row repeats; NULLs compare equal."""
     return df.distinct()

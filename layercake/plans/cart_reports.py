@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layercake.functions import casefold_spaces, email_domain
 from layercake.functions.numbers import NUMBER_TEXT
 from layercake.functions.text import EDGE_SPACE
-from layercake.operators import group_aggregate, preview_rows, rank_within
+from layercake.operators import agg_exact_sum, group_aggregate, preview_rows, rank_within
 from layercake.operators.positions import global_index, rank_in_groups
 from layercake.plans.carts import (
     READ_ORDER,
@@ -229,7 +229,7 @@ def top_products_per_country(enriched: DataFrame, k: int = 5) -> DataFrame:
     before the shuffle.
     """
     revenue = gold_input(enriched).where(F.col("country").isNotNull()).groupBy("country", "product_id").agg(
-        F.sum("product_total").alias("revenue")
+        agg_exact_sum("product_total").alias("revenue")
     )
     ranked = rank_within(revenue, ["country"], "revenue", max_rank=k)
     return ranked.select("country", "product_id", "revenue", F.col("rank").cast("int").alias("rank"))
@@ -258,7 +258,7 @@ def customer_spend_deciles(enriched: DataFrame) -> DataFrame:
 def cart_rank_within_customer(enriched: DataFrame) -> DataFrame:
     """Each customer's carts ranked by value (sum of line totals), 1 for the largest."""
     values = gold_input(enriched).where(F.col("userId").isNotNull()).groupBy("userId", "cart_id").agg(
-        F.sum("product_total").alias("cart_value")
+        agg_exact_sum("product_total").alias("cart_value")
     )
     return rank_in_groups(values, ["userId"], "cart_value").select("userId", "cart_id", "cart_value", "rank")
 

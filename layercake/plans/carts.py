@@ -27,6 +27,7 @@ from layercake.functions import (
 from layercake.operators import (
     dedup_keep_first,
     distinct_rows,
+    read_position,
     drop_columns,
     drop_null_rows,
     explode_with_parent,
@@ -98,13 +99,17 @@ def carts_record_raw(carts: DataFrame, load_time: datetime | None = None) -> Dat
 def clean_customers(customers_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """First record per user id in read order, renamed to userId, NULL names as ''.
 
+    Read order is (fetched_at, page_no, pos_in_page), then the row's position
+    in its source file for rows that tie on all three.
+
     ``keep`` limits the carried columns (besides id and the read order), so
     the dedup shuffles and reads only what the caller uses.
     """
+    positioned = customers_raw.withColumn("_read_pos", read_position(customers_raw))
     if keep is not None:
-        wanted = ["id", *[c for c in keep if c not in ("id", "userId")], *READ_ORDER]
-        customers_raw = customers_raw.select(*wanted)
-    first = dedup_keep_first(customers_raw, ["id"], READ_ORDER)
+        wanted = ["id", *[c for c in keep if c not in ("id", "userId")], *READ_ORDER, "_read_pos"]
+        positioned = positioned.select(*wanted)
+    first = dedup_keep_first(positioned, ["id"], [*READ_ORDER, "_read_pos"]).drop("_read_pos")
     first = rename_mapped(first, {"id": "userId"})
     names = {c: fill_null_text(c) for c in ("first_name", "last_name") if c in first.columns}
     return first.withColumns(names) if names else first
@@ -154,7 +159,7 @@ def sales_by_country(enriched: DataFrame) -> DataFrame:
     """Revenue, units and carts per company country (lines of unknown owners excluded)."""
     return group_aggregate(
         gold_input(enriched), ["country"],
-        total_sales=("product_total", "sum"),
+        total_sales=("product_total", "exact_sum"),
         total_quantity=("product_quantity", "sum"),
         total_orders=("cart_id", "nunique"),
     )
@@ -164,7 +169,7 @@ def sales_by_product(enriched: DataFrame) -> DataFrame:
     """Revenue, units and carts per (product id, product name)."""
     return group_aggregate(
         gold_input(enriched), ["product_id", "product_name"],
-        total_sales=("product_total", "sum"),
+        total_sales=("product_total", "exact_sum"),
         quantity_sold=("product_quantity", "sum"),
         total_orders=("cart_id", "nunique"),
     )
@@ -174,7 +179,7 @@ def customer_sales_summary(enriched: DataFrame) -> DataFrame:
     """Spend and carts per (userId, customer name, country); every customer, no cut."""
     return group_aggregate(
         gold_input(enriched), ["userId", "customer_name", "country"],
-        total_spent=("product_total", "sum"),
+        total_spent=("product_total", "exact_sum"),
         total_orders=("cart_id", "nunique"),
     )
 
@@ -184,7 +189,7 @@ def state_sales_summary(enriched: DataFrame) -> DataFrame:
     return group_aggregate(
         gold_input(enriched), ["country", "state"],
         customers=("userId", "nunique"),
-        sales=("product_total", "sum"),
+        sales=("product_total", "exact_sum"),
     )
 
 
