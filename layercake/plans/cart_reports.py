@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layercake.functions import casefold_spaces, email_domain
 from layercake.functions.numbers import NUMBER_TEXT
 from layercake.functions.text import EDGE_SPACE
-from layercake.operators import agg_exact_sum, group_aggregate, preview_rows, rank_within
+from layercake.operators import agg_exact_sum, group_aggregate, preview_rows, rank_within, read_position
 from layercake.operators.positions import global_index, rank_in_groups
 from layercake.plans.carts import (
     READ_ORDER,
@@ -63,15 +63,20 @@ def pulled_lines(carts: DataFrame) -> DataFrame:
 
 # -- latest state and basket shapes -----------------------------------------
 def cart_latest_state(carts: DataFrame) -> DataFrame:
-    """Owner, line count, stated total and sum of line totals of each cart's latest pull."""
+    """Owner, line count, stated total and sum of line totals of each cart's latest pull.
+
+    Latest is the greatest (fetched_at, landed_at, page_no, pos_in_page); rows
+    tying on all four are ordered by position in the source file, the later
+    row counting as the later pull.
+    """
     slim = carts.select(
-        "id", "fetched_at", "landed_at", "page_no", "pos_in_page", "userId",
+        "id", "fetched_at", "landed_at", "page_no", "pos_in_page", read_position(carts).alias("_read_pos"), "userId",
         line_count(F.col("products")).alias("line_count"),
         _coerce_expr(F.col("total")).alias("cart_total"),
         sum_present(line_totals(F.col("products"))).alias("line_total_sum"),
     )
     latest = slim.groupBy("id").agg(
-        F.max(F.struct("fetched_at", "landed_at", "page_no", "pos_in_page", "userId",
+        F.max(F.struct("fetched_at", "landed_at", "page_no", "pos_in_page", "_read_pos", "userId",
                        "line_count", "cart_total", "line_total_sum")).alias("r")
     )
     return latest.select(
