@@ -17,7 +17,6 @@ from layercake.functions.text import EDGE_SPACE
 from layercake.operators import agg_exact_sum, group_aggregate, preview_rows, rank_within, read_position
 from layercake.operators.positions import global_index, rank_in_groups
 from layercake.plans.carts import (
-    READ_ORDER,
     clean_customers,
     customer_details_raw,
     customer_sales_summary,
