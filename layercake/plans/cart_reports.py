@@ -239,6 +239,21 @@ def top_products_per_country(enriched: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("country", "product_id", "revenue", F.col("rank").cast("int").alias("rank"))
 
 
+def sales_by_normalized_country(enriched: DataFrame) -> DataFrame:
+    """Revenue and carts per company country with case and white space folded.
+
+    The gold table keeps 'Canada' and 'Canada ' apart, as the source sent
+    them; this view folds such spellings together and counts how many raw
+    variants each country had.
+    """
+    rows = gold_input(enriched).where(F.col("country").isNotNull())
+    return rows.groupBy(casefold_spaces("country").alias("country")).agg(
+        agg_exact_sum("product_total").alias("total_sales"),
+        F.count_distinct("cart_id").alias("carts"),
+        F.count_distinct("country").alias("variants"),
+    )
+
+
 def top_customers_by_spend(enriched: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest total spend."""
     return preview_rows(customer_sales_summary(enriched), k, "total_spent", ["userId", "customer_name", "country"])
@@ -387,6 +402,10 @@ def top_products_per_country_job(spark, data_dir):
     return top_products_per_country(_enriched(spark, data_dir))
 
 
+def sales_by_normalized_country_job(spark, data_dir):
+    return sales_by_normalized_country(_enriched(spark, data_dir))
+
+
 def top_customers_by_spend_job(spark, data_dir):
     return top_customers_by_spend(_enriched(spark, data_dir))
 

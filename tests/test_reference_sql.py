@@ -45,6 +45,7 @@ QUERIES = {
     "measure_parse_failures": R.measure_parse_failures_job,
     "product_revenue_moving_average": R.product_revenue_moving_average_job,
     "cart_refetch_diff": R.cart_refetch_diff_job,
+    "sales_by_normalized_country": R.sales_by_normalized_country_job,
 }
 
 
