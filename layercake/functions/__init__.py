@@ -9,7 +9,7 @@ from layercake.functions.numbers import (
     safe_divide,
 )
 from layercake.functions.text import (
-    EDGE_SPACE,
+    WHITE_SPACE_CHARS,
     casefold_spaces,
     email_domain,
     fill_null_text,
@@ -19,8 +19,8 @@ from layercake.functions.text import (
 from layercake.functions.times import load_stamp, to_day
 
 __all__ = [
-    "EDGE_SPACE",
     "NUMBER_TEXT",
+    "WHITE_SPACE_CHARS",
     "casefold_spaces",
     "coerce_numeric",
     "coerce_numeric_columns",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense, plus the four
-# information-separator controls that Python's str.strip also removes.
-# Spark's trim() only removes ASCII spaces, so names padded with tabs,
-# no-break or ideographic spaces would survive it.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space in the Unicode sense plus the four information-separator
+# controls, i.e. every code point Python's str.isspace accepts (all lie below
+# U+3001). Spark's trim() only removes ASCII spaces, so names padded with
+# tabs, no-break or ideographic spaces would survive it.
+WHITE_SPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+# A run of those characters, as a Java regular expression.
 INNER_SPACE = r"(?U)[\s\x1c-\x1f]+"
 
 
@@ -19,7 +20,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_edge_space(c: Column | str) -> Column:
     """Remove white space at both ends of a string; NULL stays NULL."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def fill_null_text(c: Column | str, value: str = "") -> Column:

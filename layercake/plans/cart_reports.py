@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layercake.functions import casefold_spaces, email_domain
-from layercake.functions.numbers import NUMBER_TEXT
-from layercake.functions.text import EDGE_SPACE
+from layercake.functions import casefold_spaces, coerce_text_number, email_domain
 from layercake.operators import agg_exact_sum, group_aggregate, preview_rows, rank_within, read_position
 from layercake.operators.positions import global_index, rank_in_groups
 from layercake.plans.carts import (
@@ -27,8 +25,7 @@ from layercake.sources.feeds import read_carts, read_users
 
 
 def _coerce_expr(x: Column) -> Column:
-    t = F.regexp_replace(x, EDGE_SPACE, "")
-    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+    return coerce_text_number(x)
 
 
 def line_totals(products: Column) -> Column:
