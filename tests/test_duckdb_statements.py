@@ -51,7 +51,7 @@ QUERIES = {
 
 def extra_queries():
     try:
-        from tests.reference_queries import MORE
+        from tests.duckdb_queries import MORE
     except ImportError:
         return {}
     return MORE
@@ -61,13 +61,13 @@ ALL = {**QUERIES, **extra_queries()}
 
 
 @pytest.mark.parametrize("name", sorted(ALL))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_statement(spark, sf001, name):
     path = os.path.join(PLANS, f"{name}.sql")
     for folder in (SOURCES, STREAMING):
         if not os.path.exists(path):
             path = os.path.join(folder, f"{name}.sql")
     if not os.path.exists(path):
-        pytest.skip("no reference statement")
+        pytest.skip("no DuckDB statement")
     sql = open(path).read()
     expected = duckdb_rows(sql, sf001, TABLES)
     actual = rows_of(ALL[name](spark, sf001))

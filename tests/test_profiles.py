@@ -72,8 +72,9 @@ def test_revenue_ordering_between_gold_tables(spark):
     from tests.test_cart_pipeline import CART_SCHEMA, CARTS, USER_SCHEMA, USERS
 
     e = C.enriched_from_feeds(spark.createDataFrame(USERS, USER_SCHEMA), spark.createDataFrame(CARTS, CART_SCHEMA))
-    t4 = C.sales_by_country(e).agg(F.sum("total_sales")).first()[0]
-    t5 = C.sales_by_product(e).agg(F.sum("total_sales")).first()[0]
-    t6 = C.customer_sales_summary(e).agg(F.sum("total_spent")).first()[0]
-    t7 = C.state_sales_summary(e).agg(F.sum("sales")).first()[0]
-    assert t7 <= t4 == t6 <= t5
+    by_country = C.sales_by_country(e).agg(F.sum("total_sales")).first()[0]
+    by_product = C.sales_by_product(e).agg(F.sum("total_sales")).first()[0]
+    by_customer = C.customer_sales_summary(e).agg(F.sum("total_spent")).first()[0]
+    by_state = C.state_sales_summary(e).agg(F.sum("sales")).first()[0]
+    # lines need a country for the country table, a state as well for the state table, any owner for products
+    assert by_state <= by_country == by_customer <= by_product
