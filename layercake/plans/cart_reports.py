@@ -24,13 +24,9 @@ from layercake.plans.carts import (
 from layercake.sources.feeds import read_carts, read_users
 
 
-def _coerce_expr(x: Column) -> Column:
-    return coerce_text_number(x)
-
-
 def line_totals(products: Column) -> Column:
     """Array of each line's total, coerced to double (NULL where not a number)."""
-    return F.transform(products, lambda p: _coerce_expr(p.getField("total")))
+    return F.transform(products, lambda p: coerce_text_number(p.getField("total")))
 
 
 def sum_present(values: Column) -> Column:
@@ -68,7 +64,7 @@ def cart_latest_state(carts: DataFrame) -> DataFrame:
     slim = carts.select(
         "id", "fetched_at", "landed_at", "page_no", "pos_in_page", read_position(carts).alias("_read_pos"), "userId",
         line_count(F.col("products")).alias("line_count"),
-        _coerce_expr(F.col("total")).alias("cart_total"),
+        coerce_text_number(F.col("total")).alias("cart_total"),
         sum_present(line_totals(F.col("products"))).alias("line_total_sum"),
     )
     latest = slim.groupBy("id").agg(
@@ -90,7 +86,7 @@ def basket_size_distribution(carts: DataFrame) -> DataFrame:
 def cart_total_reconciliation(carts: DataFrame) -> DataFrame:
     """Stated cart total against the sum of its line totals, per distinct pull."""
     rows = distinct_pulls(carts).select(
-        F.col("id").alias("cart_id"), "fetched_at", _coerce_expr(F.col("total")).alias("cart_total"),
+        F.col("id").alias("cart_id"), "fetched_at", coerce_text_number(F.col("total")).alias("cart_total"),
         line_totals(F.col("products")).alias("_totals"), line_count(F.col("products")).alias("_n"),
     )
     sums = F.aggregate("_totals", F.lit(0.0), lambda acc, v: acc + v)
@@ -111,8 +107,8 @@ def line_total_check(carts: DataFrame) -> DataFrame:
     """Lines whose supplied total differs from price times quantity by more than 0.01."""
     lines = pulled_lines(carts).select(
         "cart_id", "fetched_at", "line_pos", F.col("id").alias("product_id"),
-        _coerce_expr(F.col("price")).alias("price"), _coerce_expr(F.col("quantity")).alias("quantity"),
-        _coerce_expr(F.col("total")).alias("total"),
+        coerce_text_number(F.col("price")).alias("price"), coerce_text_number(F.col("quantity")).alias("quantity"),
+        coerce_text_number(F.col("total")).alias("total"),
     ).withColumn("expected", F.col("price") * F.col("quantity"))
     finite = None
     for c in ("price", "quantity", "total"):
@@ -342,7 +338,7 @@ def discount_by_product(carts: DataFrame) -> DataFrame:
 
 def product_price_variants(carts: DataFrame) -> DataFrame:
     """Products whose price text or value varies, with the spread of parsed prices."""
-    lines = pulled_lines(carts).withColumn("_p", _coerce_expr(F.col("price")))
+    lines = pulled_lines(carts).withColumn("_p", coerce_text_number(F.col("price")))
     return lines.groupBy(F.col("id").alias("product_id")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("price").alias("price_texts"),
         F.count(F.when(F.col("_p").isNull(), 1)).alias("unparsed"),
@@ -362,7 +358,7 @@ def measure_parse_failures(carts: DataFrame) -> DataFrame:
     ).select("m.*")
     cart_values = pulls.select(F.lit("cart_total").alias("measure"), F.col("total").alias("raw_value"))
     values = line_values.unionByName(cart_values)
-    failed = values.where(F.col("raw_value").isNotNull() & _coerce_expr(F.col("raw_value")).isNull())
+    failed = values.where(F.col("raw_value").isNotNull() & coerce_text_number(F.col("raw_value")).isNull())
     return failed.groupBy("measure", "raw_value").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
@@ -374,7 +370,7 @@ def product_revenue_moving_average(carts: DataFrame, days: int = 7) -> DataFrame
     """
     lines = pulled_lines(carts).select(
         F.col("id").alias("product_id"), F.col("fetched_at").cast("date").alias("fetch_date"),
-        _coerce_expr(F.col("total")).alias("t"),
+        coerce_text_number(F.col("total")).alias("t"),
     )
     daily = lines.groupBy("product_id", "fetch_date").agg(F.coalesce(F.sum("t"), F.lit(0.0)).alias("revenue"))
     spread = daily.select(

@@ -27,7 +27,6 @@ from layercake.functions import (
 from layercake.operators import (
     dedup_keep_first,
     distinct_rows,
-    read_position,
     drop_columns,
     drop_null_rows,
     explode_with_parent,
@@ -35,11 +34,12 @@ from layercake.operators import (
     group_aggregate,
     left_join_enrich,
     rename_mapped,
+    read_position,
     rename_positional,
     select_columns,
 )
-from layercake.sources.feeds import read_carts, read_users
 from layercake.plans.refresh import RefreshJob
+from layercake.sources.feeds import read_carts, read_users
 from layercake.sources.layers import LayerStore
 
 # Fields kept from a user record, and their bronze names (same order).
