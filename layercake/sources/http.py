@@ -57,3 +57,14 @@ def fetch_pages(urls: DataFrame, fetch: Callable[[str], tuple[int | None, str |
             yield frame
 
     return urls.select(url_column).mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def land_pages(urls: DataFrame, path: str, fetch: Callable[[str], tuple[int | None, str | None]] = get_json,
+               url_column: str = "request_url") -> DataFrame:
+    """Fetch every URL and append the raw responses to the Parquet folder ``path``.
+
+    Parsing then reads the landed copy, so it can be rerun without fetching.
+    Returns the landed folder as a DataFrame.
+    """
+    fetch_pages(urls, fetch, url_column).write.mode("append").parquet(path)
+    return urls.sparkSession.read.parquet(path)
