@@ -31,11 +31,16 @@ def global_index(
 ) -> DataFrame:
     """Add the 0-based position of each row in the total order ``order``.
 
-    Ties in ``order`` get distinct, consecutive positions in no promised order.
+    Ties in ``order`` get distinct, consecutive positions in no promised order
+    (by input position), so equal keys never pile up in one task.
     With ``total`` the number of rows is added under that name.
     """
     checkpoint_dir(df.sparkSession)
-    sorted_ = df.orderBy(*[_c(o) for o in order]).withColumn("_mid", F.monotonically_increasing_id())
+    # The input id as a last sort key lets range partitioning split rows whose
+    # keys are all equal (one hot group with one repeated value) over tasks.
+    keyed = df.withColumn("_tb", F.monotonically_increasing_id())
+    sorted_ = keyed.orderBy(*[_c(o) for o in order], "_tb").drop("_tb").withColumn(
+        "_mid", F.monotonically_increasing_id())
     frozen = sorted_.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))

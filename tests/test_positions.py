@@ -40,3 +40,23 @@ def test_percentiles_match_numpy(spark):
         vals = np.array([v for h, v in rows if h == g])
         expected.append((g, len(vals), *[float(np.percentile(vals, q)) for q in (25, 50, 75)]))
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_one_repeated_value_spreads_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from layercake.operators.positions import global_index
+
+    # a third of the rows share one group and one value
+    rows = [("hot", 1.0)] * 3000 + [("g%d" % (i % 50), float(i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    # small test data would otherwise be merged into one partition by adaptive execution
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        indexed = global_index(df, ["g", "v"])
+        sizes = [r.n for r in indexed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 3000
+    ranked = rank_in_groups(df, ["g"], "v").where(F.col("g") == "hot")
+    assert {r.rank for r in ranked.collect()} == {1}
