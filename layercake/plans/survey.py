@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions import coerce_text_number, to_day
-from layercake.operators import group_aggregate, quote, resolve_long_headers
+from layercake.operators import group_aggregate, literal_column, quote, resolve_long_headers
 from layercake.sources.feeds import read_survey
 from layercake.plans.refresh import RefreshJob
 from layercake.sources.layers import LayerStore, sql_query_source
@@ -98,7 +98,7 @@ def survey_data_transformed(
         if silver == "survey_date":
             cols.append(to_day(F.col(quote(source))).alias(silver))
         elif silver == "other_currency" and other_currency_literal:
-            cols.append(F.lit(OTHER_CURRENCY_QUESTION).alias(silver))
+            cols.append(literal_column(OTHER_CURRENCY_QUESTION, silver))
         else:
             cols.append(F.col(quote(source)).alias(silver))
     cols.extend(F.col(quote(k)) for k in keep or [])
