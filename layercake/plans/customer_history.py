@@ -114,6 +114,19 @@ def user_first_last_seen(users: DataFrame) -> DataFrame:
     )
 
 
+def user_pull_retention(users: DataFrame) -> DataFrame:
+    """Weekly retention: users first seen in each week, and how many are seen again N weeks later.
+
+    Weeks start on Monday. One row per (cohort_week, weeks_since) with at
+    least one user; weeks_since 0 counts the whole cohort.
+    """
+    weeks = users.select(F.col("id").alias("userId"), F.date_trunc("week", "fetched_at").cast("date").alias("week")).distinct()
+    first = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    seen = weeks.join(first, "userId").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "userId")
+    return seen.groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("users"))
+
+
 def stale_copy_report(users: DataFrame) -> DataFrame:
     """Ids returned more than once in one pull with differing values."""
     payload = [c for c in users.columns if c not in ("page_no", "pos_in_page")]
@@ -176,6 +189,10 @@ def user_first_last_seen_job(spark, data_dir):
     return user_first_last_seen(read_users(spark, data_dir))
 
 
+def user_pull_retention_job(spark, data_dir):
+    return user_pull_retention(read_users(spark, data_dir))
+
+
 def stale_copy_report_job(spark, data_dir):
     return stale_copy_report(read_users(spark, data_dir))
 
