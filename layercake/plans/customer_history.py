@@ -174,6 +174,7 @@ def sales_by_country_as_of_day(users: DataFrame, carts: DataFrame) -> DataFrame:
 
 # -- jobs over landing tables ----------------------------------------------
 def customer_current_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customer table: each user's record from their latest daily pull (all pulls merged)."""
     return current_customers(read_users(spark, data_dir))
 
 

@@ -155,18 +155,22 @@ def salary_percentiles_by_country_job(spark, data_dir):
 
 
 def salary_by_experience_job(spark, data_dir):
+    """Mean salary and salaried responses per band of overall work experience."""
     return salary_by(_silver(spark, data_dir), "total_years_experience")
 
 
 def salary_by_education_job(spark, data_dir):
+    """Mean salary and salaried responses per highest education level."""
     return salary_by(_silver(spark, data_dir), "education_level")
 
 
 def salary_by_age_range_job(spark, data_dir):
+    """Mean salary and salaried responses per age band."""
     return salary_by(_silver(spark, data_dir), "age_range")
 
 
 def us_state_salary_summary_job(spark, data_dir):
+    """Mean salary and salaried responses per answer to the U.S. state question (multi-state answers kept whole)."""
     return salary_by(_silver(spark, data_dir), "us_state")
 
 

@@ -39,6 +39,7 @@ def current_tallies(updates: DataFrame) -> DataFrame:
 
 
 def survey_stream_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream survey responses into daily tallies: responses, salaried responses and mean salary."""
     base = fresh_stream_dir(spark, "survey_daily")
     run_available(tally_stream(read_table_stream(spark, data_dir, "survey_responses"), f"{base}/updates", f"{base}/cp"))
     return current_tallies(spark.read.parquet(f"{base}/updates"))

@@ -73,6 +73,7 @@ def latest_current(store: LayerStore, run_id: str, layer: str = "silver_layer",
 
 
 def user_feed_stream_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the user feed into the current customer table, one upsert per micro-batch."""
     base = fresh_stream_dir(spark, "user_upsert")
     store = LayerStore(spark, root=f"{base}/tables")
     run_available(upsert_stream(read_table_stream(spark, data_dir, "user_feed"), store, "silver_layer",
