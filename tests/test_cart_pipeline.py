@@ -27,6 +27,7 @@ def user(uid, first, last, state, country, pos):
     return (uid, first, last, 30, "female", f"u{uid}@x.io", "555", f"u{uid}", company, T0, 1, pos)
 
 
+# made-up user records for the test, one per rule they exercise
 USERS = [
     user(1, "Ada", "Stone", "Texas", "United States", 0),
     user(1, "Later", "Copy", "Ontario", "Canada", 5),  # stale copy later in read order
@@ -43,6 +44,7 @@ def line(pid, title, price, qty, total, disc=0.0):
             "discountPercentage": disc, "discountedTotal": None, "thumbnail": "t"}
 
 
+# made-up carts for the test; each cart's own total (999) must never reach gold
 CARTS = [
     (10, 1, "999", [line(100, "Lamp", "10", "2", "20"), line(100, "Lamp", "10", "2", "20"),
                     line(101, "Desk", "30", "1", "30")], T0),

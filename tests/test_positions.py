@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows
 def _rows():
     rnd = random.Random(5)
     rows = []
-    # one hot group holding most rows, ties included, plus small and single-row groups
+    # made-up values: one hot group holding most rows, ties included, plus small and single-row groups
     for _ in range(3000):
         rows.append(("hot", float(rnd.randint(0, 40))))
     for g in ("a", "b", "c"):

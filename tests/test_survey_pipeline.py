@@ -19,6 +19,7 @@ def response(ts, industry, salary, currency, other, country, gender):
     return tuple(row[c] for c in SHORT)
 
 
+# made-up survey responses for the test
 ROWS = [
     response(datetime(2024, 3, 1, 11, 2, 10), "Tech", "100000", "USD", None, "USA", "Woman"),
     response(datetime(2024, 3, 1, 11, 2, 10), "Tech", "100000", "USD", None, "USA", "Woman"),
