@@ -113,3 +113,13 @@ def test_salary_model_beats_the_mean(spark, sf001):
     rmse = np.sqrt(np.mean((np.log(scored.predicted_salary) - np.log(scored.salary)) ** 2))
     rmse_base = np.sqrt(np.mean((math.log(base) - np.log(scored.salary)) ** 2))
     assert rmse <= 0.99 * rmse_base
+
+
+def test_recommendations_shape(spark, sf0001):
+    recs = M.product_recommendations(enriched_from_feeds(read_users(spark, sf0001), read_carts(spark, sf0001))).toPandas()
+    assert len(recs) > 0
+    for _, group in recs.groupby("userId"):
+        assert sorted(group["rank"]) == list(range(1, len(group) + 1)) and len(group) <= 10
+        assert group["product_id"].is_unique
+        ordered = group.sort_values("rank")["score"].to_numpy()
+        assert np.all(ordered[:-1] >= ordered[1:] - 1e-6)
