@@ -100,6 +100,9 @@ class LayerStore:
         """
         self.ensure_layer(layer)
         name = f"{quote(layer)}.{quote(table)}"
+        if self.exists(layer, table) and self.spark.catalog.getTable(f"{layer}.{table}").tableType == "MANAGED":
+            # dropping a managed table deletes its files, which this store did not write
+            raise ValueError(f"{layer}.{table} is a managed table; it is not replaced")
         if self.exists(layer, table) and self.table(layer, table).schema == schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {name}")

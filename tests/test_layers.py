@@ -110,3 +110,11 @@ def test_gold_failure_then_resume(spark, store, sf0001):
     assert resumed.count() == 7
     for t in C.GOLD_TABLES:
         assert rows_of(store.table("gold_layer", t)) == expected[t]
+
+
+def test_managed_table_is_not_replaced(spark, store):
+    store.ensure_layer("gold_layer")
+    spark.createDataFrame([(1,)], "k int").write.saveAsTable("gold_layer.someone_elses")
+    with pytest.raises(ValueError):
+        store.replace(spark.createDataFrame([(2,)], "k int"), "gold_layer", "someone_elses")
+    assert [r.k for r in spark.table("gold_layer.someone_elses").collect()] == [1]
