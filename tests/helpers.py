@@ -7,15 +7,24 @@ import math
 import duckdb
 
 
+def _nested(v):
+    """Structs (Spark rows or DuckDB dicts) and lists as plain tuples, for nested values."""
+    if isinstance(v, dict):
+        return tuple(_nested(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_nested(x) for x in v)
+    return v
+
+
 def _norm(v):
+    if isinstance(v, (dict, list, tuple)):
+        return _nested(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
         if math.isinf(v):
             return v
         return round(v, 6)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -46,4 +55,4 @@ def duckdb_rows(sql: str, data_dir: str, tables: list[str]) -> list[tuple]:
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]

@@ -6,15 +6,16 @@ import re
 
 import pytest
 
-from layercake.plans import cart_reports, customer_history, profiles, survey_reports
+from layercake.plans import cart_reports, customer_history, operator_views, profiles, survey_reports
 from layercake.sources import envelopes
 
 JOBS = {
     f"{m.__name__.rsplit('.', 1)[1]}.{name}": getattr(m, name)
-    for m in (cart_reports, customer_history, profiles, survey_reports, envelopes)
+    for m in (cart_reports, customer_history, operator_views, profiles, survey_reports, envelopes)
     for name in dir(m)
     if name.endswith("_job") and callable(getattr(m, name))
-    and name not in ("sales_by_country_as_of_day_job", "heavy_hitter_products_job")
+    and name not in ("sales_by_country_as_of_day_job", "heavy_hitter_products_job", "layer_table_scan_job",
+                     "table_sink_replace_job", "layer_namespace_job")
 }
 
 
