@@ -36,8 +36,8 @@ def sum_present(values: Column) -> Column:
 
 
 def line_count(products: Column) -> Column:
-    """Number of lines, 0 for an empty or NULL product list."""
-    return F.coalesce(F.size(products), F.lit(0)).cast("long")
+    """Number of lines, 0 for an empty or NULL product list (whatever size() gives for NULL)."""
+    return F.when(products.isNull(), F.lit(0)).otherwise(F.size(products)).cast("long")
 
 
 def distinct_pulls(carts: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def duplicate_line_report(carts: DataFrame) -> DataFrame:
     rows = distinct_pulls(carts).select(
         F.col("id").alias("cart_id"), "fetched_at",
         line_count(F.col("products")).alias("lines"),
-        F.coalesce(F.size(F.array_distinct("products")), F.lit(0)).cast("long").alias("distinct_lines"),
+        line_count(F.array_distinct("products")).alias("distinct_lines"),
     )
     return rows.where(F.col("lines") != F.col("distinct_lines"))
 
