@@ -125,8 +125,11 @@ def salary_model(silver: DataFrame, train_until: date = date(2026, 4, 29),
     rows = salaried(silver).where((F.col("currency") == "USD") & F.col("salary").between(low, high))
     rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit("(missing)")) for c in SALARY_FEATURES})
     rows = rows.withColumn("label", F.log("salary"))
+    # Folds follow the row's content, so a recomputed partition lands in the same fold and
+    # repeated responses share one (neither sees the other's label in its encoding).
+    content = [c for c in rows.columns if c != "label"]
     train = rows.where(F.col("survey_date") <= F.lit(train_until)).withColumn(
-        "_fold", F.pmod(F.xxhash64(*SALARY_FEATURES, "salary", "survey_date", F.monotonically_increasing_id()), F.lit(5))
+        "_fold", F.pmod(F.xxhash64(*content), F.lit(5))
     ).cache()
     test = rows.where(F.col("survey_date") > F.lit(train_until))
     mean = train.agg(F.avg("label")).first()[0]
