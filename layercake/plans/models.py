@@ -47,14 +47,22 @@ def customer_segments_kmeans(enriched: DataFrame, k: int = 4, seed: int = 7, max
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(rows)
     model = KMeans(k=k, seed=seed, tol=0.0, maxIter=100).fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    centers += [centers[-1]] * (k - len(centers))
     for _ in range(max_rounds):
-        means = rows.withColumn("segment", _nearest(centers)).groupBy("segment").agg(
-            F.avg("x1").alias("m1"), F.avg("x2").alias("m2")
-        ).collect()
+        assigned = rows.withColumn("segment", _nearest(centers))
+        means = assigned.groupBy("segment").agg(F.avg("x1").alias("m1"), F.avg("x2").alias("m2")).collect()
         new = list(centers)
         for r in means:
             new[r.segment] = (float(r.m1), float(r.m2))
-        if new == centers:
+        empty = sorted(set(range(k)) - {r.segment for r in means})
+        if empty:
+            # an empty segment restarts at the row farthest from its own centroid (a top-1, not a sort)
+            own = F.lit(0.0)
+            for i, (a, b) in enumerate(new):
+                own = F.when(F.col("segment") == i, (F.col("x1") - a) ** 2 + (F.col("x2") - b) ** 2).otherwise(own)
+            far = assigned.orderBy(own.desc()).select("x1", "x2").first()
+            new[empty[0]] = (float(far.x1), float(far.x2))
+        elif new == centers:
             break
         centers = new
     return rows.withColumn("segment", _nearest(centers).cast("int"))
