@@ -46,8 +46,12 @@ class RefreshJob:
             return c
         version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
         # the description labels this table's Spark jobs in event logs (per thread)
-        self.store.spark.sparkContext.setJobDescription(f"{self.name} {self.run_id}: write {name}")
-        commit = self.store.replace(self.build(table), layer, table, version=version)
+        sc = self.store.spark.sparkContext
+        sc.setJobDescription(f"{self.name} {self.run_id}: write {name}")
+        try:
+            commit = self.store.replace(self.build(table), layer, table, version=version)
+        finally:
+            sc.setJobDescription(None)
         self.store.record(self.name, self.run_id, commit)
         return commit
 
