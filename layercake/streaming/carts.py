@@ -45,7 +45,12 @@ def cart_lines_stream(pulls: DataFrame, replay_window: str = "1 day") -> DataFra
 
 
 def ingest_cart_lines(pulls: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Append the lines of ``pulls`` to the bronze lines folder ``sink`` (exactly once)."""
+    """Append the lines of ``pulls`` to the bronze lines folder ``sink`` (exactly once).
+
+    Read the folder with ``spark.read.parquet(sink)``: that read follows the
+    file sink's commit log, so files of a micro-batch that failed and was
+    retried are never read twice.
+    """
     writer = (cart_lines_stream(pulls).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if available_now:
