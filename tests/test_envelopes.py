@@ -60,3 +60,18 @@ def test_fetch_pages_with_injected_fetcher(spark):
 
     got = {r.request_url.rsplit("=", 1)[1]: r.http_status for r in fetch_pages(urls, fetch=fake_fetch).collect()}
     assert got == {"0": 200, "30": 200, "60": 200, "90": None}
+
+
+def test_json_envelope_records_counts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from layercake.plans.operator_views import json_envelope_records_job
+    from layercake.sources.envelopes import classify_responses
+    from layercake.sources.feeds import read_responses
+
+    got = {r.response_id: r.n for r in json_envelope_records_job(spark, sf001)
+           .groupBy("response_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    usable = classify_responses(read_responses(spark, sf001)).where(F.col("status") == "ok")
+    expected = {r.response_id: r.n for r in usable.select("response_id", F.size("_records").alias("n")).collect()
+                if r.n > 0}
+    assert got == expected
