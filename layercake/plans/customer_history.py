@@ -88,6 +88,37 @@ def customer_history_scd2(users: DataFrame) -> DataFrame:
     )
 
 
+def merge_history(history: DataFrame, pull: DataFrame) -> DataFrame:
+    """Merge one day's user pull into a type-2 history table.
+
+    An id whose tracked values differ from its current version gets its
+    current version closed (valid_to = the new record's fetched_at,
+    is_current false) and a new current version; a new id gets its first
+    version; unchanged ids keep their rows. A pull no newer than an id's
+    current version changes nothing for that id, so merging a pull twice is
+    a no-op. Only ids present in the pull are touched.
+    """
+    incoming = pull_records(pull).select("userId", *TRACKED, F.col("fetched_at").alias("_new_from"))
+    current = history.where("is_current").select(
+        "userId", *[F.col(c).alias(f"_cur_{c}") for c in TRACKED], F.col("valid_from").alias("_cur_from"))
+    joined = incoming.join(current, "userId", "left")
+    changed = F.lit(False)
+    for c in TRACKED:
+        changed = changed | _changed(F.col(c), F.col(f"_cur_{c}"))
+    newer = F.col("_cur_from").isNull() | (F.col("_new_from").cast("date") > F.col("_cur_from").cast("date"))
+    starts = joined.where(newer & (F.col("_cur_from").isNull() | changed))
+    opened = starts.select("userId", *TRACKED, F.col("_new_from").alias("valid_from"),
+                           F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current"))
+    closing = starts.where(F.col("_cur_from").isNotNull()).select(
+        "userId", F.col("_cur_from").alias("valid_from"), F.col("_new_from").alias("_close_at"))
+    kept = history.join(closing, ["userId", "valid_from"], "left").select(
+        "userId", *TRACKED, "valid_from",
+        F.coalesce(F.col("_close_at"), F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & F.col("_close_at").isNull()).alias("is_current"),
+    )
+    return kept.unionByName(opened)
+
+
 def user_attribute_changes(users: DataFrame) -> DataFrame:
     """Every tracked attribute that changed between an id's consecutive pulls."""
     recs = pull_records(users)

@@ -22,3 +22,19 @@ def test_merging_pulls_in_order_equals_batch(spark, sf0001):
     assert_same_rows(rows_of(current), expected)
     again = H.merge_pull(current, subset.where(F.col("fetched_at").cast("date") == days[-1]))
     assert_same_rows(rows_of(again), expected)
+
+
+def test_merging_pulls_into_history_equals_batch(spark, sf0001):
+    users = read_users(spark, sf0001)
+    days = sorted(r.d for r in users.select(F.col("fetched_at").cast("date").alias("d")).distinct().collect())[:6]
+    subset = users.where(F.col("fetched_at").cast("date").isin(days)).cache()
+    history = None
+    for day in days:
+        pull = subset.where(F.col("fetched_at").cast("date") == day)
+        history = H.customer_history_scd2(pull) if history is None else H.merge_history(history, pull)
+        # a stored history table is read fresh each day; checkpoint stands in for that here
+        history = history.checkpoint()
+    expected = rows_of(H.customer_history_scd2(subset))
+    assert_same_rows(rows_of(history), expected)
+    again = H.merge_history(history, subset.where(F.col("fetched_at").cast("date") == days[-1]))
+    assert_same_rows(rows_of(again), expected)
