@@ -3,14 +3,15 @@
 A window partitioned by a hot key (one industry, one customer, or no key at
 all) puts that whole group in one task. Here the rows are instead sorted
 globally with range partitioning, which splits a hot group over many tasks,
-and the sorted result is checkpointed so its partitioning is fixed. A row's
-global index is its partition's offset (from a table with one row per
-partition) plus its index inside the partition. Group starts and sizes come
+and written once to the checkpoint folder together with each row's sorted
+partition and index. A row's global index is its partition's offset (from a
+table with one row per partition) plus its index inside the partition. Group starts and sizes come
 from partial aggregates, so no step holds a whole group.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,16 +36,22 @@ def global_index(
     (by input position), so equal keys never pile up in one task.
     With ``total`` the number of rows is added under that name.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     # The input id as a last sort key lets range partitioning split rows whose
     # keys are all equal (one hot group with one repeated value) over tasks.
     keyed = df.withColumn("_tb", F.monotonically_increasing_id())
     sorted_ = keyed.orderBy(*[_c(o) for o in order], "_tb").drop("_tb").withColumn(
         "_mid", F.monotonically_increasing_id())
-    frozen = sorted_.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    frozen = frozen.withColumns({"_part": part, "_local": local})
+    # Each row keeps its sorted partition and index as data, and the rows are
+    # written once to the shared checkpoint folder: lineage is cut in a single
+    # pass, and reading back does not depend on how the files are split.
+    placed = sorted_.withColumns({
+        "_part": F.shiftright(F.col("_mid"), _ROW_BITS),
+        "_local": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
+    }).drop("_mid")
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/positions-{uuid.uuid4().hex}"
+    placed.write.parquet(folder)
+    frozen = spark.read.parquet(folder)
     # One row per partition: a table whose size is bounded by the partition count.
     sizes = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -56,7 +63,7 @@ def global_index(
     out = out.withColumn(name, F.col("_off") + F.col("_local"))
     if total is not None:
         out = out.withColumn(total, F.col("_total"))
-    return out.drop("_mid", "_part", "_local", "_off", "_total")
+    return out.drop("_part", "_local", "_off", "_total")
 
 
 def positions_within(
