@@ -123,3 +123,14 @@ def test_recommendations_shape(spark, sf0001):
         assert group["product_id"].is_unique
         ordered = group.sort_values("rank")["score"].to_numpy()
         assert np.all(ordered[:-1] >= ordered[1:] - 1e-6)
+
+
+def test_frequent_singles_and_pairs_match_duckdb(carts, sf001):
+    import os
+
+    from tests.helpers import duckdb_rows
+
+    path = os.path.join(os.path.dirname(__file__), "..", "layercake", "plans", "frequent_singles_and_pairs.sql")
+    expected = {tuple(r[0]): r[1] for r in duckdb_rows(open(path).read(), sf001, ["cart_feed"])}
+    got = {tuple(r.items): r.carts for r in B.frequent_product_sets(carts).collect() if len(r.items) <= 2}
+    assert got == expected
