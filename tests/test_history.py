@@ -38,3 +38,9 @@ def test_merging_pulls_into_history_equals_batch(spark, sf0001):
     assert_same_rows(rows_of(history), expected)
     again = H.merge_history(history, subset.where(F.col("fetched_at").cast("date") == days[-1]))
     assert_same_rows(rows_of(again), expected)
+
+
+def test_as_of_day_job_rerun_replaces_days(spark, sf0001):
+    first = rows_of(H.sales_by_country_as_of_day_job(spark, sf0001))
+    second = rows_of(H.sales_by_country_as_of_day_job(spark, sf0001))
+    assert first == second and len(first) > 0
