@@ -20,6 +20,7 @@ END_TOKEN = 2
 #: How byte-level BPE vocabularies of this family split text before merging.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROWS_PER_BUCKET = 200_000
+LEAST_BUCKETS = 64
 
 
 def byte_bpe(folder: str, name: str = "byte_bpe_50k.tiktoken"):
@@ -128,7 +129,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # At most a few rows for each length up to the capacity.
     places = spark.createDataFrame(slots, "size long, first long, last long, sequence long, each int, at int")
 
-    buckets = 1 + sum(counts.values()) // ROWS_PER_BUCKET
+    buckets = LEAST_BUCKETS + sum(counts.values()) // ROWS_PER_BUCKET
     bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     before = (
         bucketed.groupBy("length", "bucket").agg(F.count("*").alias("n"))

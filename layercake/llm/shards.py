@@ -47,7 +47,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     quantiles = drawn.agg(
         F.percentile_approx("key", F.lit([k / ranges for k in range(1, ranges)]), ranges * SAMPLES_PER_RANGE)
     ).first()[0]
-    rows = rows.withColumn("range", range_of(F.col("key"), sorted(set(quantiles or []))))
+    rows = rows.withColumn("range", range_of(F.col("key"), sorted(set(quantiles or [])))).checkpoint()
 
     # No unit has more than this, so that a shard can always be filled evenly and no sort task is large.
     unit = max(1, total // ranges * 2)
