@@ -11,19 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layercake.llm.filters import may_hold, value_filter
 from layercake.llm.text import NOT_ALPHANUMERIC, chunks, shingles, words
 from layercake.session import checkpoint_dir
 
 LEAST_MATCH = 5
-FILTER_BITS = 1 << 24
 
 
 def seeds(rows: DataFrame, key: str, width: int, wanted: np.ndarray | None = None) -> DataFrame:
     """(key, seed, at, n): every run of ``width`` words of each text by its running hash, its first word's place
     and the text's number of words.
 
-    Words are runs of letters and digits in any case. With ``wanted``, a bit for
-    each value of a seed's last 24 bits, other seeds are left out.
+    Words are runs of letters and digits in any case. With ``wanted``, seeds that
+    this filter can't hold are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,8 +33,7 @@ def seeds(rows: DataFrame, key: str, width: int, wanted: np.ndarray | None = Non
             row = np.repeat(np.arange(len(part)), np.diff(bounds))
             whole = row[: len(rolled)] == row[width - 1 :] if len(rolled) else np.zeros(0, bool)
             if wanted is not None:
-                low = (rolled % np.uint64(FILTER_BITS)).astype(np.int64)
-                whole &= (wanted[low >> 3] >> (low & 7).astype(np.uint8) & 1).astype(bool)
+                whole &= may_hold(wanted, rolled[: len(whole)].view(np.int64))
             at = np.flatnonzero(whole)
             row = row[at]
             yield pa.RecordBatch.from_arrays(
@@ -45,16 +44,6 @@ def seeds(rows: DataFrame, key: str, width: int, wanted: np.ndarray | None = Non
     return rows.select(F.col(key).cast("long"), F.lower("text").alias("text")).mapInArrow(run, f"`{key}` long, seed long, at int, n int")
 
 
-def seed_filter(items: DataFrame) -> np.ndarray:
-    """Which values the last 24 bits of the seeds have: 2 MB, however many seeds there are."""
-    low = F.pmod("seed", F.lit(FILTER_BITS))
-    filled = np.zeros(FILTER_BITS // 8, np.uint8)
-    held = items.groupBy(F.shiftright(low, 3).alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (low % 8).cast("int"))).alias("bits"))
-    for batch in held.select(F.col("byte").cast("int"), F.col("bits").cast("short")).toArrow().to_batches():
-        filled[batch.column("byte").to_numpy()] = batch.column("bits").to_numpy().astype(np.uint8)
-    return filled
-
-
 def tiles(item: dict[int, list[int]], width: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (place in the item, place in the text, words) of each tile, longest first.
 
@@ -98,7 +87,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, l
     """
     checkpoint_dir(docs.sparkSession)
     items = seeds(benchmark, "item_id", least_match).distinct().checkpoint()
-    hits = seeds(docs, "doc_id", least_match, seed_filter(items)).select("doc_id", "seed", "at")
+    hits = seeds(docs, "doc_id", least_match, value_filter(items, "seed")).select("doc_id", "seed", "at")
     in_docs = hits.groupBy("doc_id", "seed").agg(F.collect_set("at").alias("there"))
     in_items = items.select("item_id", "seed", "n", F.col("at").alias("here"))
 

@@ -69,13 +69,13 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         used, shard = heapq.heappop(load)
         heapq.heappush(load, (used + sum(u[2] for u in group), shard))
         for r, part, _, count in group:
-            places.append((r, part, shard, filled[shard]))
+            places.append(((r << 32) + part, shard, filled[shard]))
             filled[shard] += count
-    placed = docs.sparkSession.createDataFrame(places, "range int, part int, shard int, first long")
+    placed = docs.sparkSession.createDataFrame(places, "unit long, shard int, first long")
 
     order = Window.partitionBy("range", "part").orderBy("key", "doc_id", "text_crc32")
     return (
         rows.withColumn("rank", F.row_number().over(order))
-        .join(F.broadcast(placed), ["range", "part"])  # at most two rows a range and a few more
+        .join(F.broadcast(placed), F.shiftleft(F.col("range").cast("long"), 32) + F.col("part") == F.col("unit"))  # at most two rows a range and a few more
         .select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("rank") - 1).alias("slot"))
     )

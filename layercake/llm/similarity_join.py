@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layercake.llm.filters import may_hold, value_filter
 from layercake.llm.text import chunks, mix, shingles, words
 from layercake.operators.graph import connected_components
 from layercake.session import checkpoint_dir
@@ -97,14 +98,19 @@ def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _possible(percent: int) -> Column:
-    """Length and positional filter for two occurrences (n, at) and (n2, at2) of one shingle."""
-    n, at, n2, at2 = map(F.col, ("n", "at", "n2", "at2"))
-    most = F.least(at, at2) + F.least(n - at, n2 - at2)
+def _possible(percent: int, matched: Column | None = None) -> Column:
+    """Length and positional filter for one shingle of two sets, each given by size and place (where, where2).
+
+    At most ``matched`` shingles before it are in both; unless known, all of the
+    shorter stretch. Those after it can all be.
+    """
+    n, n2 = (F.shiftright(c, 32) for c in ("where", "where2"))
+    at, at2 = (F.col(c).bitwiseAND((1 << 32) - 1) for c in ("where", "where2"))
+    most = (F.least(at, at2) if matched is None else matched) + F.least(n - at, n2 - at2)
     return (100 * F.least(n, n2) >= percent * F.greatest(n, n2)) & (most >= least_shared(n, n2, percent))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, width: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, slim: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole texts are similar enough, each compared once.
 
     First the profiles must leave room for enough shared shingles (the suffix
@@ -126,10 +132,14 @@ def verified(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, width: int,
                 alike.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
             yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    slim = sketched.select("doc_id", "n_shingles", "profile")
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(ids, batch.column("doc_id").to_numpy())))
+
     first, second = slim.toDF("a", "n", "profile"), slim.toDF("b", "n2", "profile2")
-    near = pairs.join(first, "a").join(second, "b").mapInArrow(room, "a long, b long").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    near = pairs.join(first, "a").join(second, "b").mapInArrow(room, "a long, b long").distinct().checkpoint()
+    ids = value_filter(near.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(wanted, "doc_id long, text string")
     return near.join(texts.toDF("b", "text2"), "b").join(texts.toDF("a", "text"), "a").mapInArrow(compare, "a long, b long")
 
 
@@ -156,24 +166,28 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     firsts = filled.groupBy("low", "high").agg(F.min("doc_id").alias("first"))
     copies = filled.join(firsts, ["low", "high"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     single = filled.join(firsts.withColumnRenamed("first", "doc_id"), ["low", "high", "doc_id"], "left_semi")
-    listed = single.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-
-    hubs = listed.groupBy("shingle").agg(
-        F.min("doc_id").alias("hub"), F.min_by("n", "doc_id").alias("n2"), F.min_by("at", "doc_id").alias("at2"), F.max("doc_id").alias("last")
-    ).where("hub != last").drop("last")
-    shared = listed.join(hubs, "shingle").checkpoint()
-    to_hub = shared.where(F.col("hub") != F.col("doc_id")).where(_possible(percent))
-    pairs = to_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = copies.unionByName(verified(pairs, docs, single, width, percent)).checkpoint()
-
-    groups = connected_components(links.toDF("src", "dst")).checkpoint()
-    grouped = shared.select("shingle", "doc_id", "n", "at").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    slim = single.select("doc_id", "n_shingles", "profile").checkpoint()
+    listed = single.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
+    listed = listed.select("shingle", "doc_id", (F.shiftleft("n_shingles", 32) + F.col("at")).alias("where"))
+
+    hubs = listed.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.min_by("where", "doc_id").alias("where2"))
+    shared = listed.join(hubs, "shingle").where("hub != doc_id").checkpoint()
+    pairs = shared.where(_possible(percent)).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = copies.unionByName(verified(pairs, docs, slim, width, percent)).checkpoint()
+
+    alone = slim.select(F.col("doc_id").alias("src"), F.col("doc_id").alias("dst"))
+    groups = connected_components(links.toDF("src", "dst").unionByName(alone)).checkpoint()
+    hubs = shared.select("shingle", F.col("hub").alias("doc_id"), F.col("where2").alias("where")).distinct()
+    # Of the rarest shingles, only those listed for more than one document can be in both of a pair.
+    earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("where")) - 1
+    every = hubs.unionByName(shared.select("shingle", "doc_id", "where")).withColumn("earlier", earlier)
+    grouped = every.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = grouped.join(split.select("shingle"), "shingle", "left_semi").checkpoint()
-    others = open_.toDF("doc_id2", "shingle", "n2", "at2", "component2")
-    pairs = open_.join(others, "shingle").where(F.col("component") < F.col("component2")).where(_possible(percent))
+    others = open_.select("shingle", F.col("doc_id").alias("doc_id2"), F.col("where").alias("where2"), F.col("earlier").alias("earlier2"), F.col("component").alias("component2"))
+    pairs = open_.join(others, "shingle").where(F.col("component") < F.col("component2")).where(_possible(percent, F.least("earlier", "earlier2")))
     pairs = pairs.select(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b")).distinct()
-    bridges = verified(pairs, docs, single, width, percent)
+    bridges = verified(pairs, docs, slim, width, percent)
     bridged = bridges.join(groups.toDF("a", "src"), "a").join(groups.toDF("b", "dst"), "b").select("src", "dst")
     merged = connected_components(bridged).toDF("component", "merged")
 
