@@ -84,17 +84,17 @@ def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     frequency = np.where(common[at] == own, often[at], 0)
                 kept = n - -(-n * percent // 100) + 1 if n else 0
                 prefixes.append(own[np.lexsort((own, frequency))[:kept]].view(np.int64))
-                profiles.append(np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes())
+                profiles.append(np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PROFILE), 1000).astype(np.int16))
                 marks.append((own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)))
                 sizes.append(n)
             low, high = np.array(marks, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low), pa.array(high), pa.array(prefixes, pa.list_(pa.int64())), pa.array(profiles, pa.binary())],
+                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low), pa.array(high), pa.array(prefixes, pa.list_(pa.int64())), pa.array(profiles, pa.list_(pa.int16()))],
                 ["doc_id", "n_shingles", "low", "high", "prefix", "profile"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, low long, high long, prefix array<long>, profile binary"
+        sketch, "doc_id long, n_shingles long, low long, high long, prefix array<long>, profile array<short>"
     )
 
 
@@ -110,20 +110,18 @@ def _possible(percent: int, matched: Column | None = None) -> Column:
     return (100 * F.least(n, n2) >= percent * F.greatest(n, n2)) & (most >= least_shared(n, n2, percent))
 
 
+def _room(n: Column, n2: Column, percent: int) -> Column:
+    """Suffix filter: whether profile and profile2 differ by no more shingles than two similar sets can."""
+    apart = F.zip_with("profile", "profile2", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
+    return F.aggregate(apart, F.lit(0), lambda total, x: total + x) <= n + n2 - 2 * least_shared(n, n2, percent)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, slim: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole texts are similar enough, each compared once.
 
-    First the profiles must leave room for enough shared shingles (the suffix
-    filter); only the texts of pairs that pass are fetched.
+    Only the texts of pairs that pass the suffix filter are fetched.
     """
 
-    def room(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16) for c in ("profile", "profile2"))
-            n = batch.column("n").to_numpy() + batch.column("n2").to_numpy()
-            apart = np.abs(left - right).sum(axis=1, dtype=np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(apart <= n - 2 * -(-percent * n // (100 + percent))))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in chunks(batch)):
             alike = []
@@ -137,7 +135,7 @@ def verified(pairs: DataFrame, docs: DataFrame, slim: DataFrame, width: int, per
             yield batch.filter(pa.array(may_hold(ids, batch.column("doc_id").to_numpy())))
 
     first, second = slim.toDF("a", "n", "profile"), slim.toDF("b", "n2", "profile2")
-    near = pairs.join(first, "a").join(second, "b").mapInArrow(room, "a long, b long").distinct().checkpoint()
+    near = pairs.join(first, "a").join(second, "b").where(_room(F.col("n"), F.col("n2"), percent)).select("a", "b").distinct().checkpoint()
     ids = value_filter(near.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
     texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(wanted, "doc_id long, text string")
     return near.join(texts.toDF("b", "text2"), "b").join(texts.toDF("a", "text"), "a").mapInArrow(compare, "a long, b long")
@@ -183,9 +181,10 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     every = hubs.unionByName(shared.select("shingle", "doc_id", "where")).withColumn("earlier", earlier)
     grouped = every.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_ = grouped.join(split.select("shingle"), "shingle", "left_semi").checkpoint()
-    others = open_.select("shingle", F.col("doc_id").alias("doc_id2"), F.col("where").alias("where2"), F.col("earlier").alias("earlier2"), F.col("component").alias("component2"))
-    pairs = open_.join(others, "shingle").where(F.col("component") < F.col("component2")).where(_possible(percent, F.least("earlier", "earlier2")))
+    open_ = grouped.join(split.select("shingle"), "shingle", "left_semi").join(slim.drop("n_shingles"), "doc_id").checkpoint()
+    others = open_.select("shingle", *(F.col(c).alias(f"{c}2") for c in open_.columns if c != "shingle"))
+    sizes = [F.shiftright(c, 32) for c in ("where", "where2")]
+    pairs = open_.join(others, (open_["shingle"] == others["shingle"]) & (F.col("component") < F.col("component2")) & _possible(percent, F.least("earlier", "earlier2")) & _room(*sizes, percent))
     pairs = pairs.select(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b")).distinct()
     bridges = verified(pairs, docs, slim, width, percent)
     bridged = bridges.join(groups.toDF("a", "src"), "a").join(groups.toDF("b", "dst"), "b").select("src", "dst")
