@@ -151,4 +151,4 @@ def fingerprint(docs: DataFrame, ranks: np.ndarray, others: tuple[str, ...] = ()
                 arrays += [pa.array(other, pa.binary()), pa.array(list(map(likeness, own, other)), pa.float64())]
             yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
-    return docs.select(*keep, "text", *others).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys((*keep, "text", *others))).mapInArrow(run, schema)

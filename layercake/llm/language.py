@@ -141,4 +141,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
             )
 
     letter = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)).alias("has_letter")
-    return docs.select(*keep, "text", letter).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys((*keep, "text")), letter).mapInArrow(run, schema)

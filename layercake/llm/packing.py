@@ -80,12 +80,12 @@ def plan_sequences(sizes: dict[int, int], capacity: int = CAPACITY) -> list[tupl
             smallest = [s for s in others[:2] for _ in range(min(2, left[s] - (s == size)))][:2]
             if partner is None:
                 n, fixed = left[size], [(size, 1)]
-            elif partner == size and (size + partner == capacity or sum(smallest) > room):
+            elif size + partner < capacity and len(smallest) == 2 and sum(smallest) <= room:
+                break
+            elif partner == size:
                 n, fixed = left[size] // 2, [(size, 2)]
-            elif size + partner == capacity or sum(smallest) > room or len(smallest) < 2:
-                n, fixed = min(left[size], left[partner]), [(size, 1), (partner, 1)]
             else:
-                break
+                n, fixed = min(left[size], left[partner]), [(size, 1), (partner, 1)]
             out.append((n, fixed))
             for s, k in fixed:
                 left[s] -= n * k

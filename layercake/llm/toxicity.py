@@ -188,4 +188,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
             score = 1 / (1 + np.exp(-log_odds(model, part.column("text")).astype(float)))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(score)], schema.names)
 
-    return docs.select(*keep, "text").mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys((*keep, "text"))).mapInArrow(run, schema)
