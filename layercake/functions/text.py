@@ -39,8 +39,8 @@ def join_names(first: Column | str, last: Column | str) -> Column:
 
 
 def casefold_spaces(c: Column | str) -> Column:
-    """Edges stripped, inner white-space runs collapsed to one space, lower-cased."""
-    return F.lower(F.regexp_replace(strip_edge_space(c), INNER_SPACE, " "))
+    """Edges stripped, inner white-space runs collapsed to one space, case folded (ß as ss)."""
+    return F.lower(F.upper(F.regexp_replace(strip_edge_space(c), INNER_SPACE, " ")))
 
 
 def email_domain(c: Column | str) -> Column:

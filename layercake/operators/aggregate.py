@@ -21,26 +21,20 @@ def agg_sum(c: str) -> Column:
 
 
 def agg_exact_sum(c: str, scale: int = 10) -> Column:
-    """Sum of a double column that does not depend on the order of addition.
+    """Sum of a double column that for ordinary amounts does not depend on the order of addition.
 
-    Finite values are summed as DECIMAL(38, scale) and the total turned back
-    into a double, so equal amounts always compare equal (ranks and ties stay
-    stable across runs). Infinities and NaN follow IEEE rules: any NaN, or
-    both infinities, give NaN; otherwise an infinity wins. All NULL gives 0.
+    Values that DECIMAL(38, scale) holds exactly and that are too small for their
+    total to overflow it are summed as such, so equal amounts always compare equal
+    (ranks and ties stay stable across runs). Other values, very large or with more
+    decimals, are summed as doubles and added. Infinities and NaN follow IEEE rules.
+    All NULL gives 0.
     """
     x = F.col(quote(c))
-    inf = float("inf")
-    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(inf)), x)
-    total = F.sum(finite.cast(f"decimal(38,{scale})")).cast("double")
-    pos = F.max(F.when(x == F.lit(inf), 1))
-    neg = F.max(F.when(x == F.lit(-inf), 1))
-    nan = F.max(F.when(F.isnan(x), 1))
-    return (
-        F.when(nan.isNotNull() | (pos.isNotNull() & neg.isNotNull()), F.lit(float("nan")))
-        .when(pos.isNotNull(), F.lit(inf))
-        .when(neg.isNotNull(), F.lit(-inf))
-        .otherwise(F.coalesce(total, F.lit(0.0)))
-    )
+    kind = f"decimal(38,{scale})"
+    small = F.abs(x) < 10.0 ** (27 - scale)
+    exact = F.when(small, F.when(x.cast(kind).cast("double") == x, x.cast(kind)))
+    rest = F.when(exact.isNull(), x)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0))
 
 
 def agg_count_distinct(c: str) -> Column:

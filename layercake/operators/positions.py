@@ -134,7 +134,7 @@ def percentiles_in_groups(
     near = placed.where(wanted).withColumns(cols)
     for name in probabilities:
         lo, hi, f = F.max(f"_{name}_lo"), F.max(f"_{name}_hi"), F.max(f"_{name}_f")
-        aggs.append(F.when(f == 0, lo).otherwise(lo + f * (hi - lo)).alias(name))
+        aggs.append(F.when((f == 0) | (lo == hi), lo).otherwise(lo + f * (hi - lo)).alias(name))
     if count_name:
         aggs.insert(0, F.max("group_rows").alias(count_name))
     return near.groupBy(*[quote(g) for g in groups]).agg(*aggs)

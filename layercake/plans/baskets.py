@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators import read_position
+from layercake.operators.graph import connected_components
 from layercake.session import checkpoint_dir
 from layercake.sources.feeds import read_carts
 
@@ -70,31 +71,19 @@ def _graph(carts: DataFrame, min_carts: int = 3) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def product_copurchase_components(carts: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected component of every co-purchase product, named by its smallest product id.
-
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes.
-    """
-    checkpoint_dir(carts.sparkSession)
-    edges = _graph(carts).select("src", "dst").checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.select(F.col("node").alias("product_id"), F.col("label").alias("component"))
+def product_copurchase_components(carts: DataFrame) -> DataFrame:
+    """Connected component of every co-purchase product, named by its smallest product id."""
+    found = connected_components(_graph(carts).select("src", "dst"))
+    return found.select(F.col("node").alias("product_id"), "component")
 
 
-def product_copurchase_pagerank(carts: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                                max_rounds: int = 300, rounds_per_check: int = 5) -> DataFrame:
+def product_copurchase_pagerank(carts: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+                                rounds_per_check: int = 5) -> DataFrame:
     """PageRank over the weighted, undirected co-purchase graph (scores sum to 1).
 
     r(v) = (1 - d) / N + d * sum over neighbours u of r(u) * w(u, v) / w(u),
-    iterated until the L1 change over a round falls below ``tol``.
+    iterated until no score changes by more than the share ``tol`` of itself. Each
+    round shrinks all errors by the factor d, so this ends for any graph.
     """
     checkpoint_dir(carts.sparkSession)
     edges = _graph(carts)
@@ -105,8 +94,7 @@ def product_copurchase_pagerank(carts: DataFrame, damping: float = 0.85, tol: fl
     if n == 0:
         return nodes.select(F.col("node").alias("product_id"), F.lit(0.0).alias("pagerank"))
     ranks = nodes.withColumn("r", F.lit(1.0 / n)).checkpoint()
-    done = 0
-    while done < max_rounds:
+    while True:
         current = ranks
         for _ in range(rounds_per_check):
             flow = links.join(current, links.src == current.node).groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("s"))
@@ -114,11 +102,10 @@ def product_copurchase_pagerank(carts: DataFrame, damping: float = 0.85, tol: fl
                 "node", (F.lit((1 - damping) / n) + damping * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")
             )
         current = current.checkpoint()
-        done += rounds_per_check
         delta = current.join(ranks.withColumnRenamed("r", "old"), "node").agg(
-            F.sum(F.abs(F.col("r") - F.col("old"))).alias("d")).first().d
+            F.max(F.abs(F.col("r") - F.col("old")) / F.col("old")).alias("d")).first().d
         ranks = current
-        if delta is not None and delta < tol:
+        if delta < tol:
             break
     return ranks.select(F.col("node").alias("product_id"), F.col("r").alias("pagerank"))
 

@@ -139,16 +139,15 @@ def cart_refetch_diff(carts: DataFrame) -> DataFrame:
     )
     lines = F.coalesce(projected, F.array().cast("array<struct<id:bigint,quantity:string>>"))
     pulls = distinct_pulls(carts).select(F.col("id").alias("cart_id"), "fetched_at", lines.alias("lines"))
-    # Each distinct row is compared with every distinct row of the cart's previous fetch time.
+    slim = carts.select(F.col("id").alias("cart_id"), "fetched_at", "landed_at", "page_no", "pos_in_page",
+                        read_position(carts).alias("_read_pos"), lines.alias("lines"))
+    # Each distinct row is compared with the latest row of the cart's previous fetch time.
     w = Window.partitionBy("cart_id").orderBy("fetched_at")
-    times = pulls.select("cart_id", "fetched_at").distinct().withColumn(
-        "previous_fetched_at", F.lag("fetched_at").over(w)
-    )
-    prev = pulls.select(F.col("cart_id"), F.col("fetched_at").alias("previous_fetched_at"),
-                        F.col("lines").alias("prev_lines"))
-    paired = pulls.join(times.where(F.col("previous_fetched_at").isNotNull()), ["cart_id", "fetched_at"]).join(
-        prev, ["cart_id", "previous_fetched_at"]
-    )
+    latest = slim.groupBy("cart_id", "fetched_at").agg(F.max_by("lines", F.struct("landed_at", "page_no", "pos_in_page", "_read_pos")).alias("l"))
+    previous = latest.select(
+        "cart_id", "fetched_at", F.lag("fetched_at").over(w).alias("previous_fetched_at"), F.lag("l").over(w).alias("prev_lines")
+    ).where("previous_fetched_at IS NOT NULL")
+    paired = pulls.join(previous, ["cart_id", "fetched_at"])
 
     def surplus(a: str, b: str) -> Column:
         # elements of a beyond their multiplicity in b

@@ -233,7 +233,7 @@ def sales_by_country_as_of_day_job(spark: SparkSession, data_dir: str) -> DataFr
     """Write gold_layer.sales_by_country_as_of_day partitioned by day and return it."""
     store = LayerStore(spark)
     df = sales_by_country_as_of_day(read_users(spark, data_dir), read_carts(spark, data_dir))
-    store.replace_partitions(df, "gold_layer", "sales_by_country_as_of_day", ["fetch_date"])
+    store.replace_partitions(df, "gold_layer", "sales_by_country_as_of_day", ["fetch_date"], named=None)
     return store.table("gold_layer", "sales_by_country_as_of_day").select(
         "fetch_date", "country", "total_sales", "carts"
     )

@@ -29,26 +29,26 @@ def _nearest(centers: list[tuple[float, float]]):
     return best
 
 
-def customer_segments_kmeans(enriched: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def customer_segments_kmeans(enriched: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Four customer segments by ln(1 + spend) and ln(1 + carts), at a k-means fixed point.
 
     Spark ML's k-means picks the starting centroids (k-means||); Lloyd rounds
-    then continue until every centroid equals the mean of its rows, so the
-    assignment is a true fixed point.
+    then continue until no row changes segment, so every centroid is the mean of
+    its rows and the nearest to each of them.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     summary = customer_sales_summary(enriched)
     rows = summary.where(
-        (F.col("total_spent") >= 0) & ~F.col("total_spent").isin(float("inf"))
+        (F.col("total_spent") >= 0) & ~F.isnan("total_spent") & (F.col("total_spent") < float("inf"))
     ).select("userId", "customer_name", "country", F.log1p("total_spent").alias("x1"),
              F.log1p(F.col("total_orders").cast("double")).alias("x2")).cache()
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(rows)
     model = KMeans(k=k, seed=seed, tol=0.0, maxIter=100).fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     centers += [centers[-1]] * (k - len(centers))
-    for _ in range(max_rounds):
+    while True:
         assigned = rows.withColumn("segment", _nearest(centers))
         means = assigned.groupBy("segment").agg(F.avg("x1").alias("m1"), F.avg("x2").alias("m2")).collect()
         new = list(centers)
@@ -60,9 +60,11 @@ def customer_segments_kmeans(enriched: DataFrame, k: int = 4, seed: int = 7, max
             own = F.lit(0.0)
             for i, (a, b) in enumerate(new):
                 own = F.when(F.col("segment") == i, (F.col("x1") - a) ** 2 + (F.col("x2") - b) ** 2).otherwise(own)
-            far = assigned.orderBy(own.desc()).select("x1", "x2").first()
+            far = assigned.select("x1", "x2", own.alias("d")).orderBy(F.desc("d")).first()
+            if far is None or far.d == 0:  # fewer different rows than segments
+                break
             new[empty[0]] = (float(far.x1), float(far.x2))
-        elif new == centers:
+        elif assigned.where(F.col("segment") != _nearest(new)).isEmpty():
             break
         centers = new
     return rows.withColumn("segment", _nearest(centers).cast("int"))

@@ -11,8 +11,10 @@ with the same run id reads the ledger and skips what is already committed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -94,7 +96,7 @@ class LayerStore:
     def publish(self, layer: str, table: str, location: str, schema: StructType) -> None:
         """Point catalog table ``layer.table`` at a fully written folder.
 
-        With an unchanged schema the table's location is swapped in one
+        With unchanged names and types the table's location is swapped in one
         catalog operation; a new schema drops and recreates the table entry
         (the data folders are kept either way).
         """
@@ -103,7 +105,7 @@ class LayerStore:
         if self.exists(layer, table) and self.spark.catalog.getTable(f"{layer}.{table}").tableType == "MANAGED":
             # dropping a managed table deletes its files, which this store did not write
             raise ValueError(f"{layer}.{table} is a managed table; it is not replaced")
-        if self.exists(layer, table) and self.table(layer, table).schema == schema:
+        if self.exists(layer, table) and self.table(layer, table).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {name}")
             return
@@ -150,26 +152,39 @@ class LayerStore:
         )
         aligned.write.insertInto(f"{quote(layer)}.{quote(table)}")
 
-    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
-        """Write ``df`` into a table partitioned by ``partition_by``.
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str],
+                           named: Sequence[str] | None = ()) -> None:
+        """Put the rows of ``df`` in the place of the same partitions of a partitioned table.
 
-        Only the partitions present in ``df`` are replaced (dynamic partition
-        overwrite), so rerunning one day rewrites that day alone.
+        Partitions in ``named``, like ``day=2026-03-02``, are removed if ``df`` has
+        no rows for them; with None, all that it lacks are. Every run writes a
+        folder of its own and then points the partitions at it, so rerunning one
+        day changes that day alone, also when it is now empty.
         """
         self.ensure_layer(layer)
         name = f"{quote(layer)}.{quote(table)}"
-        path = f"{self.table_dir(layer, table)}/data"
+        run = uuid.uuid4().hex
+        location = f"{self.table_dir(layer, table)}/{run}"
         if self.exists(layer, table):
             df = df.select(*[F.col(quote(c)) for c in self.table(layer, table).columns])
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
-        if not self.exists(layer, table):
+        else:
             fields = [f for f in df.schema.fields if f.name not in partition_by]
             fields += [df.schema[c] for c in partition_by]
             cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
             parts = ", ".join(quote(c) for c in partition_by)
-            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) "
+                           f"LOCATION '{self.table_dir(layer, table)}/data'")
+        df.write.partitionBy(*partition_by).parquet(location)
+        folder = F.regexp_extract("_metadata.file_path", f"/{run}/(.*)/", 1)
+        written = {r[0] for r in self.spark.read.schema(df.schema).parquet(location).select(folder).distinct().collect()}
+        present = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for part in sorted(written & present):
+            self.spark.sql(f"ALTER TABLE {name} {_partition(part)} SET LOCATION '{location}/{part}'")
+        if new := sorted(written - present):
+            added = " ".join(f"{_partition(p)} LOCATION '{location}/{p}'" for p in new)
+            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
+        if gone := sorted((present if named is None else present & set(named)) - written):
+            self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, gone))}")
         self.spark.sql(f"REFRESH TABLE {name}")
 
     # -- run ledger ---------------------------------------------------------
@@ -203,6 +218,13 @@ class LayerStore:
         )
 
 
+def _partition(path: str) -> str:
+    """The SQL partition clause of a partition folder like a=1/b=x."""
+    pairs = (part.split("=", 1) for part in path.split("/"))
+    values = ((k, "null" if v == "__HIVE_DEFAULT_PARTITION__" else "'" + unquote(v).replace("'", "\\'") + "'") for k, v in pairs)
+    return f"PARTITION ({', '.join(f'{quote(k)}={v}' for k, v in values)})"
+
+
 def sql_query_source(spark: SparkSession, query: str) -> DataFrame:
     """Run caller-supplied SQL text over the catalog (layer tables included)."""
     return spark.sql(query)
