@@ -44,8 +44,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's tokens as pieces with a place in a training sequence."""
-    return packing.pack_pieces(packing.tokenize_pieces(docs, os.environ["TOKENIZER_DIR"]))
+    """Where every piece of a document's tokens stands in a training sequence, with a checksum of its ids."""
+    pieces = packing.tokenize_pieces(docs, os.environ["TOKENIZER_DIR"])
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 STAGES = [
