@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -141,6 +142,13 @@ def verified(pairs: DataFrame, docs: DataFrame, slim: DataFrame, width: int, per
     return near.join(texts.toDF("b", "text2"), "b").join(texts.toDF("a", "text"), "a").mapInArrow(compare, "a long, b long")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as a Parquet table in the checkpoint folder, which takes far less room than a checkpoint of them."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -158,18 +166,17 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     group of near copies takes work in proportion to its size, and no link
     between groups is missed.
     """
-    checkpoint_dir(docs.sparkSession)
-    sketched = sketches(docs, width, percent).checkpoint()
+    sketched = written(sketches(docs, width, percent))
     filled = sketched.where("n_shingles > 0")
     firsts = filled.groupBy("low", "high").agg(F.min("doc_id").alias("first"))
     copies = filled.join(firsts, ["low", "high"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     single = filled.join(firsts.withColumnRenamed("first", "doc_id"), ["low", "high", "doc_id"], "left_semi")
-    slim = single.select("doc_id", "n_shingles", "profile").checkpoint()
+    slim = written(single.select("doc_id", "n_shingles", "profile"))
     listed = single.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
     listed = listed.select("shingle", "doc_id", (F.shiftleft("n_shingles", 32) + F.col("at")).alias("where"))
 
     hubs = listed.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.min_by("where", "doc_id").alias("where2"))
-    shared = listed.join(hubs, "shingle").where("hub != doc_id").checkpoint()
+    shared = written(listed.join(hubs, "shingle").where("hub != doc_id"))
     pairs = shared.where(_possible(percent)).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = copies.unionByName(verified(pairs, docs, slim, width, percent)).checkpoint()
 
@@ -181,7 +188,7 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     every = hubs.unionByName(shared.select("shingle", "doc_id", "where")).withColumn("earlier", earlier)
     grouped = every.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_ = grouped.join(split.select("shingle"), "shingle", "left_semi").join(slim.drop("n_shingles"), "doc_id").checkpoint()
+    open_ = written(grouped.join(split.select("shingle"), "shingle", "left_semi").join(slim.drop("n_shingles"), "doc_id"))
     others = open_.select("shingle", *(F.col(c).alias(f"{c}2") for c in open_.columns if c != "shingle"))
     sizes = [F.shiftright(c, 32) for c in ("where", "where2")]
     pairs = open_.join(others, (open_["shingle"] == others["shingle"]) & (F.col("component") < F.col("component2")) & _possible(percent, F.least("earlier", "earlier2")) & _room(*sizes, percent))
