@@ -175,18 +175,19 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
 
     alone = slim.select(F.col("doc_id").alias("src"), F.col("doc_id").alias("dst"))
     groups = connected_components(links.toDF("src", "dst").unionByName(alone)).checkpoint()
-    hubs = shared.select("shingle", F.col("hub").alias("doc_id"), F.col("where2").alias("where")).distinct()
+    hubs = shared.select("shingle", F.col("hub").alias("doc_id"), F.col("where2").alias("where"), F.lit(True).alias("met")).distinct()
     # Of the rarest shingles, only those listed for more than one document can be in both of a pair.
     earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("where")) - 1
-    every = hubs.unionByName(shared.select("shingle", "doc_id", "where")).withColumn("earlier", earlier)
-    grouped = every.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    every = hubs.unionByName(shared.select("shingle", "doc_id", "where", F.lit(False).alias("met"))).withColumn("earlier", earlier)
+    # The set that all others under a shingle were compared with needs no second comparison.
+    grouped = every.where("NOT met").drop("met").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = grouped.join(split.select("shingle"), "shingle", "left_semi").join(slim.drop("n_shingles"), "doc_id").checkpoint()
     others = open_.select("shingle", *(F.col(c).alias(f"{c}2") for c in open_.columns if c != "shingle"))
     sizes = [F.shiftright(c, 32) for c in ("where", "where2")]
     pairs = open_.join(others, (open_["shingle"] == others["shingle"]) & (F.col("component") < F.col("component2")) & _possible(percent, F.least("earlier", "earlier2")) & _room(*sizes, percent))
     pairs = pairs.select(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b")).distinct()
-    bridges = verified(pairs, docs, slim, width, percent)
+    bridges = verified(pairs, docs, slim, width, percent).checkpoint()
     bridged = bridges.join(groups.toDF("a", "src"), "a").join(groups.toDF("b", "dst"), "b").select("src", "dst")
     merged = connected_components(bridged).toDF("component", "merged")
 
