@@ -69,7 +69,7 @@ def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     low and high identify the set. prefix holds its rarest shingles: so many that
     two sets over the threshold share one of them. profile counts the shingles by
-    six bits of their value.
+    six bits of their value, up to 127 each.
     """
     common, often = common_shingles(docs, width)
 
@@ -84,17 +84,17 @@ def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     frequency = np.where(common[at] == own, often[at], 0)
                 kept = n - -(-n * percent // 100) + 1 if n else 0
                 prefixes.append(own[np.lexsort((own, frequency))[:kept]].view(np.int64))
-                profiles.append(np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PROFILE), 1000).astype(np.int16))
+                profiles.append(np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PROFILE), 127).astype(np.int8))
                 marks.append((own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)))
                 sizes.append(n)
             low, high = np.array(marks, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low), pa.array(high), pa.array(prefixes, pa.list_(pa.int64())), pa.array(profiles, pa.list_(pa.int16()))],
+                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low), pa.array(high), pa.array(prefixes, pa.list_(pa.int64())), pa.array(profiles, pa.list_(pa.int8()))],
                 ["doc_id", "n_shingles", "low", "high", "prefix", "profile"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, low long, high long, prefix array<long>, profile array<short>"
+        sketch, "doc_id long, n_shingles long, low long, high long, prefix array<long>, profile array<tinyint>"
     )
 
 
@@ -116,6 +116,16 @@ def _room(n: Column, n2: Column, percent: int) -> Column:
     return F.aggregate(apart, F.lit(0), lambda total, x: total + x) <= n + n2 - 2 * least_shared(n, n2, percent)
 
 
+def _enough_met(met: Column, n: Column, n2: Column, percent: int) -> Column:
+    """Whether two sets that share ``met`` of their rarest shingles can be similar enough.
+
+    In the common order, one of the two prefixes ends first. All shared shingles are
+    then either in both prefixes or after that prefix in its own set.
+    """
+    rest = F.greatest(F.ceil(percent * n / 100), F.ceil(percent * n2 / 100)) - 1
+    return met + rest >= least_shared(n, n2, percent)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, slim: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole texts are similar enough, each compared once.
 
@@ -186,7 +196,8 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     others = open_.select("shingle", *(F.col(c).alias(f"{c}2") for c in open_.columns if c != "shingle"))
     sizes = [F.shiftright(c, 32) for c in ("where", "where2")]
     pairs = open_.join(others, (open_["shingle"] == others["shingle"]) & (F.col("component") < F.col("component2")) & _possible(percent, F.least("earlier", "earlier2")) & _room(*sizes, percent))
-    pairs = pairs.select(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b")).distinct()
+    met = pairs.groupBy(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b"), sizes[0].alias("n"), sizes[1].alias("n2")).agg(F.count("*").alias("met"))
+    pairs = met.where(_enough_met(F.col("met"), F.col("n"), F.col("n2"), percent)).select("a", "b").distinct()
     bridges = verified(pairs, docs, slim, width, percent).checkpoint()
     bridged = bridges.join(groups.toDF("a", "src"), "a").join(groups.toDF("b", "dst"), "b").select("src", "dst")
     merged = connected_components(bridged).toDF("component", "merged")
