@@ -9,6 +9,8 @@ row per day, however many times the id was returned.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -204,13 +206,24 @@ def sales_by_country_as_of_day(users: DataFrame, carts: DataFrame) -> DataFrame:
 
 
 # -- jobs over landing tables ----------------------------------------------
+def _load_and_merge(spark: SparkSession, users: DataFrame, table: str, load: Callable, merge: Callable) -> DataFrame:
+    """Load all pulls but the last into a silver table at once, merge the last into it, and return the table."""
+    store = LayerStore(spark)
+    day = F.col("fetched_at").cast("date")
+    newest = day.eqNullSafe(F.lit(users.agg(F.max(day)).first()[0]))
+    store.replace(load(users.where(~newest)), "silver_layer", table)
+    store.replace(merge(store.table("silver_layer", table), users.where(newest)), "silver_layer", table)
+    return store.table("silver_layer", table)
+
+
 def customer_current_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customer table: each user's record from their latest daily pull (all pulls merged)."""
-    return current_customers(read_users(spark, data_dir))
+    """Current customer table: each user's record from their latest daily pull, the last pull merged in."""
+    return _load_and_merge(spark, read_users(spark, data_dir), "customer_latest", current_customers, merge_pull)
 
 
-def customer_history_scd2_job(spark, data_dir):
-    return customer_history_scd2(read_users(spark, data_dir))
+def customer_history_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 customer history, with the last daily pull merged into the stored versions."""
+    return _load_and_merge(spark, read_users(spark, data_dir), "customer_history", customer_history_scd2, merge_history)
 
 
 def user_attribute_changes_job(spark, data_dir):

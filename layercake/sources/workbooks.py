@@ -6,7 +6,8 @@ zip of XML parts). A workbook cannot be split, so parallelism comes from the
 number of files. The first worksheet is read; its first row is the header.
 Spreadsheet missing-value rules apply: blank and error cells, empty text and
 the texts in ``MISSING_TEXTS`` become NULL; date-formatted numbers become
-timestamps; trailing blank rows are dropped and short rows padded.
+timestamps; blank rows are kept between data rows and dropped at the end; short
+rows are padded.
 """
 
 from __future__ import annotations
@@ -87,13 +88,15 @@ def decode_workbook(content: bytes) -> tuple[list[str], list[list]]:
         dates = _date_styles(zf)
         rows: dict[int, dict[int, object]] = {}
         with zf.open(_first_sheet(zf)) as fh:
-            for _, el in ElementTree.iterparse(fh):
-                if el.tag != f"{_NS}c":
+            row, col = 0, -1
+            for event, el in ElementTree.iterparse(fh, ("start", "end")):
+                if event == "start" and el.tag == f"{_NS}row":
+                    row, col = int(el.get("r", row + 1)), -1
+                if event == "start" or el.tag != f"{_NS}c":
                     continue
+                # Row numbers and cell references are optional; without them, places are counted.
                 m = _CELL_REF.match(el.get("r", ""))
-                if not m:
-                    continue
-                col, row = _col_index(m.group(1)), int(m.group(2))
+                col, row = (_col_index(m.group(1)), int(m.group(2))) if m else (col + 1, row)
                 kind, v = el.get("t", "n"), el.find(f"{_NS}v")
                 if kind == "inlineStr":
                     value = _text_of(el)
@@ -113,13 +116,13 @@ def decode_workbook(content: bytes) -> tuple[list[str], list[list]]:
                 el.clear()
     if not rows:
         return [], []
-    numbers = sorted(rows)
-    header_cells = rows[numbers[0]]
+    top = min(rows)
+    header_cells = rows[top]
     width = max(header_cells) + 1 if header_cells else 0
     header = [str(header_cells.get(i, "")) for i in range(width)]
     data = []
-    for r in numbers[1:]:
-        cells = rows[r]
+    for r in range(top + 1, max(rows) + 1):
+        cells = rows.get(r, {})
         data.append([cells.get(i) for i in range(width)])
     while data and all(x is None or x == "" for x in data[-1]):
         data.pop()

@@ -22,47 +22,65 @@ from layercake.streaming.common import (
 
 LINE_COLUMNS = ["cart_id", "cart_userId", "cart_total", "fetched_at", "landed_at", "line_pos", "product_id",
                 "title", "price", "quantity", "total", "discountPercentage", "discountedTotal"]
+KEYS = ["landed_on", "row_digest"]
+STORED_LINES = """cart_id long, cart_userId long, cart_total string, fetched_at timestamp_ntz, landed_at timestamp_ntz,
+    line_pos int, product_id long, title string, price string, quantity string, total string, discountPercentage double,
+    discountedTotal string, row_digest string, batch_id long, landed_on string"""
 
 
-def cart_lines_stream(pulls: DataFrame, replay_window: str = "1 day") -> DataFrame:
-    """Product lines of each distinct pulled cart row, text measures unchanged.
-
-    A replayed row equals its original in every column, landing time
-    included, so deduplication keyed on the whole row with a watermark on
-    landed_at keeps only a bounded window of keys in state.
-    """
-    timed = pulls.withColumn("_landed", event_time("landed_at"))
-    distinct = timed.withWatermark("_landed", replay_window).dropDuplicates()
-    lines = distinct.select(
+def cart_lines(pulls: DataFrame) -> DataFrame:
+    """Product lines of cart rows, text measures unchanged, with the columns of ``pulls`` named in ``KEYS``."""
+    lines = pulls.select(
         F.col("id").alias("cart_id"), F.col("userId").alias("cart_userId"), F.col("total").alias("cart_total"),
-        "fetched_at", "landed_at", F.posexplode("products").alias("line_pos", "l"),
+        "fetched_at", "landed_at", *KEYS, F.posexplode("products").alias("line_pos", "l"),
     )
     return lines.select(
         "cart_id", "cart_userId", "cart_total", "fetched_at", "landed_at",
         F.col("line_pos").cast("int").alias("line_pos"), F.col("l.id").alias("product_id"),
-        "l.title", "l.price", "l.quantity", "l.total", "l.discountPercentage", "l.discountedTotal",
+        "l.title", "l.price", "l.quantity", "l.total", "l.discountPercentage", "l.discountedTotal", *KEYS,
     )
 
 
+def landed_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """The bronze lines under ``sink``, with each line's micro-batch, landing day and the digest of its cart row."""
+    return spark.read.schema(STORED_LINES).parquet(sink)
+
+
+def land_cart_lines(pulls: DataFrame, batch_id: int, sink: str) -> None:
+    """Write the lines of one micro-batch's cart rows, leaving out rows that landed before.
+
+    A replayed row equals its original in every column, landing time included.
+    So the rows are compared only with lines of the same landing days, by a
+    digest of the whole row, and a file may come however late.
+    """
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    digest = F.sha2(F.to_json(F.struct(*pulls.columns), options), 256)
+    day = F.coalesce(F.col("landed_at").cast("date").cast("string"), F.lit("unknown"))
+    fresh = pulls.distinct().withColumn("row_digest", digest).withColumn("landed_on", day)
+    if batch_id > 0:
+        days = [r[0] for r in pulls.select(day).distinct().collect()]
+        earlier = landed_lines(pulls.sparkSession, sink).where((F.col("batch_id") < batch_id) & F.col("landed_on").isin(days))
+        fresh = fresh.join(earlier.select(*KEYS), KEYS, "left_anti")
+    cart_lines(fresh).write.mode("overwrite").partitionBy("landed_on").parquet(f"{sink}/batch_id={batch_id}")
+
+
 def ingest_cart_lines(pulls: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Append the lines of ``pulls`` to the bronze lines folder ``sink`` (exactly once).
+    """Append the lines of ``pulls`` to the bronze lines folder ``sink``; read it with :func:`landed_lines`.
 
-    Read the folder with ``spark.read.parquet(sink)``: that read follows the
-    file sink's commit log, so files of a micro-batch that failed and was
-    retried are never read twice.
+    A micro-batch that failed and is retried overwrites its own folder.
     """
-    writer = (cart_lines_stream(pulls).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    writer = (pulls.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: land_cart_lines(df, batch_id, sink)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    return writer.start()
 
 
 def cart_feed_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the cart feed into a fresh bronze lines folder and return its rows."""
     base = fresh_stream_dir(spark, "cart_lines")
     run_available(ingest_cart_lines(read_table_stream(spark, data_dir, "cart_feed"), f"{base}/lines", f"{base}/cp"))
-    return spark.read.parquet(f"{base}/lines").select(*LINE_COLUMNS)
+    return landed_lines(spark, f"{base}/lines").select(*LINE_COLUMNS)
 
 
 # -- daily revenue ------------------------------------------------------------

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -13,6 +15,7 @@ from layercake.operators.graph import connected_components
 from layercake.operators.positions import percentiles_in_groups
 from layercake.plans import cart_reports
 from layercake.sources.layers import LayerStore, sql_query_source
+from layercake.sources.workbooks import decode_workbook
 from layercake.streaming.common import read_table_stream, run_available
 
 
@@ -87,3 +90,20 @@ def test_streams_read_a_file_and_a_folder(spark, scratch, sf0001):
         stream = read_table_stream(spark, folder, "survey_responses")
         run_available(stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/cp{k}").trigger(availableNow=True).start(f"{scratch}/out{k}"))
         assert spark.read.parquet(f"{scratch}/out{k}").count() == table.count()
+
+
+@pytest.mark.parametrize("references", [True, False])
+def test_workbook_keeps_blank_rows_between_data(references):
+    """A made-up sheet: a blank row in the middle, one at the end, with and without cell references."""
+    sheet = [["name", "age"], ["Ann", "30"], [None, None], ["Bo", "41"], [None, None]]
+    ref = lambda r, c: f' r="{"AB"[c]}{r + 1}"' if references else ""
+    cell = lambda r, c, v: f'<c{ref(r, c)} t="str">' + (f"<v>{v}</v></c>" if v else "</c>")
+    rows = "".join("<row>" + "".join(cell(r, c, v) for c, v in enumerate(own)) + "</row>" for r, own in enumerate(sheet) if r != 2 or not references)
+    main, package = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/package/2006/relationships"
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="s" r:id="a"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{package}"><Relationship Id="a" Target="worksheets/sheet1.xml"/></Relationships>')
+        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>')
+    assert decode_workbook(content.getvalue()) == (["name", "age"], [["Ann", "30"], [None, None], ["Bo", "41"]])

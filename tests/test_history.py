@@ -44,3 +44,9 @@ def test_as_of_day_job_rerun_replaces_days(spark, sf0001):
     first = rows_of(H.sales_by_country_as_of_day_job(spark, sf0001))
     second = rows_of(H.sales_by_country_as_of_day_job(spark, sf0001))
     assert first == second and len(first) > 0
+
+
+def test_jobs_merge_the_last_pull_into_stored_tables(spark, sf0001):
+    users = read_users(spark, sf0001)
+    assert_same_rows(rows_of(H.customer_current_upsert_job(spark, sf0001)), rows_of(H.current_customers(users)))
+    assert_same_rows(rows_of(H.customer_history_scd2_job(spark, sf0001)), rows_of(H.customer_history_scd2(users)))
