@@ -17,20 +17,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.operators import read_position
 from layercake.operators.graph import connected_components
+from layercake.plans.cart_reports import LATEST
 from layercake.session import checkpoint_dir
 from layercake.sources.feeds import read_carts
 
 
 def transactions(carts: DataFrame) -> DataFrame:
     """(cart_id, items): distinct non-NULL product ids of each cart's latest pull, sorted."""
-    ids = F.array_sort(F.array_distinct(F.filter(F.col("products.id"), lambda x: x.isNotNull())))
-    slim = carts.select("id", "fetched_at", "landed_at", "page_no", "pos_in_page", read_position(carts).alias("_read_pos"),
-                        F.coalesce(ids, F.array().cast("array<bigint>")).alias("items"))
-    latest = slim.groupBy("id").agg(
-        F.max(F.struct("fetched_at", "landed_at", "page_no", "pos_in_page", "_read_pos", "items")).alias("r"))
-    return latest.select(F.col("id").alias("cart_id"), "r.items")
+    latest = carts.groupBy("id").agg(F.max(F.struct(*LATEST)).alias("r"))
+    ids = F.array_sort(F.array_distinct(F.filter(F.col("r.products.id"), lambda x: x.isNotNull())))
+    return latest.select(F.col("id").alias("cart_id"), F.coalesce(ids, F.array().cast("array<bigint>")).alias("items"))
 
 
 def product_pair_counts(carts: DataFrame, min_carts: int = 3) -> DataFrame:

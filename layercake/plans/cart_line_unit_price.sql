@@ -3,7 +3,8 @@ WITH cust AS (
     SELECT id AS userId, coalesce(firstName, '') AS first_name, coalesce(lastName, '') AS last_name,
            email, phone, company.address.city AS city, company.address.state AS state,
            company.address.country AS country, age, gender
-    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, page_no, pos_in_page) AS rn
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, page_no, pos_in_page,
+           firstName NULLS FIRST, lastName NULLS FIRST, email NULLS FIRST, phone NULLS FIRST, company.address.city NULLS FIRST, company.address.state NULLS FIRST, company.address.country NULLS FIRST) AS rn
           FROM user_feed)
     WHERE rn = 1
 ),

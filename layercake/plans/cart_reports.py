@@ -54,25 +54,22 @@ def pulled_lines(carts: DataFrame) -> DataFrame:
 
 
 # -- latest state and basket shapes -----------------------------------------
+# The greatest of these decides which row of a cart is its latest pull.
+LATEST = ["fetched_at", "landed_at", "page_no", "pos_in_page", "userId", "total", "products"]
+
+
 def cart_latest_state(carts: DataFrame) -> DataFrame:
     """Owner, line count, stated total and sum of line totals of each cart's latest pull.
 
-    Latest is the greatest (fetched_at, landed_at, page_no, pos_in_page); rows
-    tying on all four are ordered by position in the source file, the later
-    row counting as the later pull.
+    Latest is the greatest (fetched_at, landed_at, page_no, pos_in_page); of rows
+    tying on all four, the one with the greatest owner, total and products.
     """
-    slim = carts.select(
-        "id", "fetched_at", "landed_at", "page_no", "pos_in_page", read_position(carts).alias("_read_pos"), "userId",
-        line_count(F.col("products")).alias("line_count"),
-        coerce_text_number(F.col("total")).alias("cart_total"),
-        sum_present(line_totals(F.col("products"))).alias("line_total_sum"),
-    )
-    latest = slim.groupBy("id").agg(
-        F.max(F.struct("fetched_at", "landed_at", "page_no", "pos_in_page", "_read_pos", "userId",
-                       "line_count", "cart_total", "line_total_sum")).alias("r")
-    )
+    latest = carts.groupBy("id").agg(F.max(F.struct(*LATEST)).alias("r"))
     return latest.select(
-        F.col("id").alias("cart_id"), "r.userId", "r.fetched_at", "r.line_count", "r.cart_total", "r.line_total_sum"
+        F.col("id").alias("cart_id"), "r.userId", "r.fetched_at",
+        line_count(F.col("r.products")).alias("line_count"),
+        coerce_text_number(F.col("r.total")).alias("cart_total"),
+        sum_present(line_totals(F.col("r.products"))).alias("line_total_sum"),
     )
 
 

@@ -34,7 +34,6 @@ from layercake.operators import (
     group_aggregate,
     left_join_enrich,
     rename_mapped,
-    read_position,
     rename_positional,
     select_columns,
 )
@@ -54,6 +53,8 @@ CUSTOMER_COLUMNS = [
 ]
 # Columns that carry a user record's read order within the feed.
 READ_ORDER = ["fetched_at", "page_no", "pos_in_page"]
+# Name, contact and company place of a customer; the smallest values win among rows that tie on the read order.
+CONTACT = ["first_name", "last_name", "email", "phone", "city", "state", "country"]
 
 # Bronze line names to silver names.
 LINE_RENAMES = {
@@ -99,17 +100,16 @@ def carts_record_raw(carts: DataFrame, load_time: datetime | None = None) -> Dat
 def clean_customers(customers_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """First record per user id in read order, renamed to userId, NULL names as ''.
 
-    Read order is (fetched_at, page_no, pos_in_page), then the row's position
-    in its source file for rows that tie on all three.
+    Read order is (fetched_at, page_no, pos_in_page), then ``CONTACT`` for rows
+    that tie on all three.
 
-    ``keep`` limits the carried columns (besides id and the read order), so
-    the dedup shuffles and reads only what the caller uses.
+    ``keep`` limits the carried columns (besides id and those that decide the
+    order), so the dedup shuffles and reads only what is needed.
     """
-    positioned = customers_raw.withColumn("_read_pos", read_position(customers_raw))
     if keep is not None:
-        wanted = ["id", *[c for c in keep if c not in ("id", "userId")], *READ_ORDER, "_read_pos"]
-        positioned = positioned.select(*wanted)
-    first = dedup_keep_first(positioned, ["id"], [*READ_ORDER, "_read_pos"]).drop("_read_pos")
+        ordering = ["id", *READ_ORDER, *CONTACT]
+        customers_raw = customers_raw.select(*ordering, *[c for c in keep if c not in ordering and c != "userId"])
+    first = dedup_keep_first(customers_raw, ["id"], [*READ_ORDER, *CONTACT])
     first = rename_mapped(first, {"id": "userId"})
     names = {c: fill_null_text(c) for c in ("first_name", "last_name") if c in first.columns}
     return first.withColumns(names) if names else first
@@ -134,8 +134,7 @@ def cart_user_enriched(customers_raw: DataFrame, lines_raw: DataFrame) -> DataFr
     An owner that was never loaded leaves every customer column NULL; a loaded
     owner without names gets ''.
     """
-    contact = ["first_name", "last_name", "email", "phone", "city", "state", "country"]
-    customers = clean_customers(customers_raw, keep=contact).select("userId", *contact)
+    customers = clean_customers(customers_raw, keep=CONTACT).select("userId", *CONTACT)
     joined = left_join_enrich(clean_lines(lines_raw), customers, on="userId")
     joined = joined.withColumn("customer_name", join_names("first_name", "last_name"))
     return joined.select(*SILVER_COLUMNS)

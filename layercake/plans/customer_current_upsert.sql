@@ -7,7 +7,8 @@ WITH recs AS (
 ),
 pr AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY userId, pull_date ORDER BY fetched_at, page_no, pos_in_page) AS rn
+        SELECT *, row_number() OVER (PARTITION BY userId, pull_date ORDER BY fetched_at, page_no, pos_in_page,
+           first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST, city NULLS FIRST, state NULLS FIRST, country NULLS FIRST) AS rn
         FROM recs) WHERE rn = 1
 )
 SELECT userId, first_name, last_name, email, phone, city, state, country, fetched_at FROM (

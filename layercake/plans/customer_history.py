@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layercake.operators import read_position
 from layercake.plans.cart_reports import distinct_pulls, line_totals
 from layercake.sources.feeds import read_carts, read_users
 from layercake.sources.layers import LayerStore
@@ -37,12 +36,12 @@ def user_records(users: DataFrame) -> DataFrame:
 def pull_records(users: DataFrame) -> DataFrame:
     """One record per (id, pull day): the first in read order, by a partial min aggregate.
 
-    Rows tying on (fetched_at, page_no, pos_in_page) are ordered by their
-    position in the source file.
+    Of rows tying on (fetched_at, page_no, pos_in_page), the one with the
+    smallest tracked values counts.
     """
-    recs = user_records(users).withColumn("_read_pos", read_position(users))
+    recs = user_records(users)
     first = recs.groupBy("userId", "pull_date").agg(
-        F.min(F.struct("fetched_at", "page_no", "pos_in_page", "_read_pos", *TRACKED)).alias("r")
+        F.min(F.struct("fetched_at", "page_no", "pos_in_page", *TRACKED)).alias("r")
     )
     return first.select("userId", "pull_date", "r.fetched_at", *[f"r.{c}" for c in TRACKED])
 

@@ -3,7 +3,8 @@
 WITH latest AS (
     SELECT id, products FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, landed_at DESC, page_no DESC,
-                                     pos_in_page DESC) AS rn FROM cart_feed) WHERE rn = 1
+                                     pos_in_page DESC, userId DESC NULLS LAST,
+           total DESC NULLS LAST, products DESC NULLS LAST) AS rn FROM cart_feed) WHERE rn = 1
 ),
 items AS (SELECT DISTINCT id, unnest(products).id AS pid FROM latest),
 baskets AS (SELECT DISTINCT id FROM items WHERE pid IS NOT NULL),

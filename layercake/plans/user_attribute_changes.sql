@@ -7,7 +7,8 @@ WITH recs AS (
 ),
 pr AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY userId, pull_date ORDER BY fetched_at, page_no, pos_in_page) AS rn
+        SELECT *, row_number() OVER (PARTITION BY userId, pull_date ORDER BY fetched_at, page_no, pos_in_page,
+           first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST, city NULLS FIRST, state NULLS FIRST, country NULLS FIRST) AS rn
         FROM recs) WHERE rn = 1
 ),
 l AS (SELECT *, lag(first_name) OVER w AS o_first_name, lag(last_name) OVER w AS o_last_name, lag(email) OVER w AS o_email, lag(phone) OVER w AS o_phone, lag(city) OVER w AS o_city, lag(state) OVER w AS o_state, lag(country) OVER w AS o_country, lag(pull_date) OVER w IS NOT NULL AS has_prev FROM pr
