@@ -361,21 +361,15 @@ def measure_parse_failures(carts: DataFrame) -> DataFrame:
 def product_revenue_moving_average(carts: DataFrame, days: int = 7) -> DataFrame:
     """Daily revenue per product with a trailing seven-day average (missing days count 0).
 
-    Each day's revenue is spread to the ``days`` dates it contributes to and
-    summed there, so no window has to hold one product's whole history.
+    A product has at most one row per day, so a window over one product stays small.
     """
     lines = pulled_lines(carts).select(
         F.col("id").alias("product_id"), F.col("fetched_at").cast("date").alias("fetch_date"),
         coerce_text_number(F.col("total")).alias("t"),
-    )
+    ).where("product_id IS NOT NULL")
     daily = lines.groupBy("product_id", "fetch_date").agg(F.coalesce(F.sum("t"), F.lit(0.0)).alias("revenue"))
-    spread = daily.select(
-        "product_id", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"), "revenue", "fetch_date"
-    ).select("product_id", F.date_add("fetch_date", F.col("k")).alias("fetch_date"), F.col("revenue").alias("r"))
-    window_sum = spread.groupBy("product_id", "fetch_date").agg(F.sum("r").alias("_sum"))
-    return daily.join(window_sum, ["product_id", "fetch_date"]).select(
-        "product_id", "fetch_date", "revenue", (F.col("_sum") / days).alias("revenue_7d_avg")
-    )
+    trailing = Window.partitionBy("product_id").orderBy(F.unix_date("fetch_date")).rangeBetween(1 - days, 0)
+    return daily.withColumn("revenue_7d_avg", F.sum("revenue").over(trailing) / days)
 
 
 # -- jobs over landing tables ----------------------------------------------
