@@ -44,9 +44,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where every piece of a document's tokens stands in a training sequence, with a checksum of its ids."""
-    pieces = packing.tokenize_pieces(docs, os.environ["TOKENIZER_DIR"])
-    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Every document's tokens as pieces with a place in a training sequence."""
+    folder = f"{checkpoint_dir(spark)}/pieces-{uuid.uuid4().hex}"
+    pieces = packing.tokenize_pieces(docs, os.environ["TOKENIZER_DIR"]).withColumn("row", F.monotonically_increasing_id())
+    pieces.write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.parquet(folder)
+    # Places are found without the ids, which are then shuffled only once.
+    places = packing.pack_pieces(pieces.select("row", "doc_id", "piece", "length")).select("row", "sequence_id", "offset")
+    return pieces.join(places, "row").drop("row")
 
 
 STAGES = [
