@@ -76,7 +76,7 @@ def _spans(kind: str, found: Column) -> Column:
 
 def pattern_spans(text: Column) -> Column:
     """Email addresses, IPv4 addresses, card numbers and phone numbers, by start and then kind."""
-    part = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+    part = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     ip = F.filter(matches(text, IP), lambda m: F.regexp_like(m["value"], F.lit(rf"^{part}(?:\.{part}){{3}}$")))
     card = F.filter(matches(text, CARD), lambda m: F.length(_digits(m["value"])).between(14, 19) & _luhn(_digits(m["value"])))
     phone = F.filter(matches(text, PHONE), lambda m: F.length(_digits(m["value"])).between(10, 15))

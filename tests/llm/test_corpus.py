@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from layercake.llm import (
     archives,
@@ -171,6 +172,12 @@ def test_personal_data_and_masks(spark, docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_addresses_with_parts_of_zero(spark):
+    text = "10.0.0.1 0.0.0.0 127.0.0.1 192.168.0.1 010.000.0.0255 10.0.0.256 0.0.0.0300"
+    found = spark.createDataFrame([(text,)], "text string").select(personal_data.span_texts(personal_data.pattern_spans(F.col("text")))).first()[0]
+    assert found == "ip:0:8,ip:9:16,ip:17:26,ip:27:38,ip:39:53"
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://A.example.com/x?q=1", "<p>é</p>"), (2, "http://b.example.com/", "<p>é</p>"), (3, None, None), (4, "http://a.example.com/\ny", ""), (5, "http://a.example.com/x?q=1", "WARC/1.0\r\n\r\n" * 9)]
     out = f"file://{scratch}/web"
