@@ -6,6 +6,7 @@ import base64
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ CAPACITY = 1024
 END_TOKEN = 2
 #: How byte-level BPE vocabularies of this family split text before merging.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that are taken whole wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 ROWS_PER_BUCKET = 200_000
 LEAST_BUCKETS = 64
 
@@ -29,7 +32,7 @@ def byte_bpe(folder: str, name: str = "byte_bpe_50k.tiktoken"):
 
     with open(os.path.join(folder, name), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(name, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def tokenize_pieces(docs: DataFrame, folder: str, capacity: int = CAPACITY) -> DataFrame:
@@ -43,7 +46,7 @@ def tokenize_pieces(docs: DataFrame, folder: str, capacity: int = CAPACITY) -> D
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(folder).encode_ordinary
+        encode = partial(byte_bpe(folder).encode, allowed_special="all")
         for batch in (part for whole in batches for part in chunks(whole)):
             out: tuple[list, ...] = ([], [], [], [], [])
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):

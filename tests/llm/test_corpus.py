@@ -126,6 +126,16 @@ def test_pieces_round_trip_and_pack_without_gaps(docs, rows, nothing):
     assert packing.pack_pieces(packing.tokenize_pieces(nothing, folder)).count() == 0
 
 
+def test_special_tokens_are_one_id(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a<|endoftext|>b", "<|endoftext|><|endoftext|>", "one  <|endoftext|>  two\n<|endoftext", "<|ENDOFTEXT|>"]
+    pieces = packing.tokenize_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder).collect()
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in pieces} == {k: tokenizer.encode(t).ids + [packing.END_TOKEN] for k, t in enumerate(texts)}
+
+
 def test_plan_is_optimal_on_small_instances():
     def fewest(items: list[int], bins: tuple[int, ...] = ()) -> int:
         if not items:
