@@ -12,6 +12,12 @@ CHUNK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
+#: First and last code points of scripts written without spaces between words: Thai to Tibetan, Burmese, Khmer, kana, Han.
+UNSPACED = ((0xE00, 0xFFF), (0x1000, 0x107F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31C0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+#: Whether a character that begins with these two bytes is of such a script; 64 code points or more share them.
+_UNSPACED = np.zeros(1 << 16, bool)
+_UNSPACED[[int.from_bytes(chr(c).encode()[:2]) for a, b in UNSPACED for c in range(a, b, 64)]] = True
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.zeros(0, np.uint64)
 _INVERSE_POWERS = np.zeros(0, np.uint64)
@@ -59,13 +65,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS, _INVERSE_POWERS
 
 
-def word_spans(data: np.ndarray, starts: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word in ``data``; words end at separators and at row ends."""
+def word_spans(data: np.ndarray, starts: np.ndarray, separators: bytes = WHITE_SPACE, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in ``data``; words end at separators and at row ends.
+
+    With ``split``, each character of a script without spaces is a word.
+    """
     apart = np.zeros(256, bool)
     apart[list(separators)] = True
     inside = ~apart[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[starts] = True
+    if split:
+        lead = np.flatnonzero(data >= 0xE0)
+        lead = lead[_UNSPACED[data[lead].astype(np.int32) << 8 | data[lead + 1]]]
+        edge[lead] = edge[lead + 3 + (data[lead] >= 0xF0)] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
@@ -84,14 +97,15 @@ def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return mix((running[last] - running[first]) * inverse[first] + (last - first).astype(np.uint64))
 
 
-def words(column: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def words(column: pa.Array, separators: bytes = WHITE_SPACE, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all rows in order, and each row's first word with the end appended.
 
-    A-Z count as a-z. ``separators`` are the ASCII bytes between words.
+    A-Z count as a-z. ``separators`` are the ASCII bytes between words. With
+    ``split``, each character of a script without spaces is a word.
     """
     data, starts = utf8(column)
     data = lower_ascii(data)
-    first, last = word_spans(data, starts, separators)
+    first, last = word_spans(data, starts, separators, split)
     return word_hashes(data, first, last), np.searchsorted(first, starts)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from layercake.llm import language
 from layercake.llm.text import NOT_ALPHANUMERIC, chunks, lower_ascii, utf8, word_hashes, word_spans
 
-WORD_VALUES = 1 << 15
-STEM = 6
+PART_VALUES = 1 << 16
+#: Characters in a row that count as a part of a longer word.
+GRAM = 4
 EMBEDDING = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -29,7 +30,7 @@ LEAST_FOR_THRESHOLD = 200
 
 
 class ToxicityModel(NamedTuple):
-    """Word embeddings, a matrix per filter place, output weights, and thresholds as log odds by language."""
+    """Embeddings of word parts, a matrix per filter place, output weights, and thresholds as log odds by language."""
 
     embeddings: np.ndarray
     filters: list[np.ndarray]
@@ -38,19 +39,52 @@ class ToxicityModel(NamedTuple):
     thresholds: np.ndarray
 
 
-def word_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's first ``STEM`` bytes as a value below ``WORD_VALUES``, so that its endings count alike.
+class Words(NamedTuple):
+    """Texts as places in a list of different words, and the parts of these words as values below ``PART_VALUES``.
 
-    Two empty words close each text, so that all filters fit.
+    bounds and ends give where each text and each different word begins, with the end appended.
+    """
+
+    places: np.ndarray
+    bounds: np.ndarray
+    parts: np.ndarray
+    ends: np.ndarray
+
+
+def words_of(column: pa.Array) -> Words:
+    """Every word with its parts: the whole word and all its runs of ``GRAM`` characters, so that words with other endings are alike.
+
+    A character of a script without spaces is a word. Two empty words close each
+    text, so that all filters fit.
     """
     data, starts = utf8(column)
     data = lower_ascii(data)
-    first, last = word_spans(data, starts, NOT_ALPHANUMERIC)
-    hashes, bounds = word_hashes(data, first, np.minimum(last, first + STEM)), np.searchsorted(first, starts)
+    first, last = word_spans(data, starts, NOT_ALPHANUMERIC, split=True)
+    bounds = np.searchsorted(first, starts)
+    hashes, at, place = np.unique(word_hashes(data, first, last), return_index=True, return_inverse=True)
     pad = max(WIDTHS) - 1
-    values = np.zeros(len(hashes) + pad * len(column), np.int64)
-    values[np.arange(len(hashes)) + pad * np.repeat(np.arange(len(column)), np.diff(bounds))] = 1 + (hashes % np.uint64(WORD_VALUES - 1)).astype(np.int64)
-    return values, bounds + pad * np.arange(len(bounds))
+    places = np.zeros(len(place) + pad * len(column), np.int64)
+    places[np.arange(len(place)) + pad * np.repeat(np.arange(len(column)), np.diff(bounds))] = 1 + place
+
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    begin = np.searchsorted(characters, first[at])
+    length = np.searchsorted(characters, last[at]) - begin
+    grams = np.where(length > GRAM, length - GRAM + 1, 0)
+    ends = np.concatenate(([0, 1], 1 + np.cumsum(grams + 1)))
+    k = np.arange(grams.sum()) + np.repeat(begin - np.cumsum(grams) + grams, grams)
+    values = np.zeros(ends[-1], np.uint64)
+    whole = np.zeros(ends[-1], bool)
+    whole[ends[:-1]] = True
+    values[ends[1:-1]] = hashes
+    values[~whole] = word_hashes(data, characters[k], characters[k + GRAM])
+    parts = 1 + (values % np.uint64(PART_VALUES - 1)).astype(np.int64)
+    parts[0] = 0
+    return Words(places, bounds + pad * np.arange(len(bounds)), parts, ends)
+
+
+def _embedded(embeddings: np.ndarray, parts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each different word's embedding: the sum of those of its parts, over the root of their number so that long words weigh no more."""
+    return np.add.reduceat(embeddings[parts], ends[:-1]) / np.sqrt(np.diff(ends)[:, None]).astype(np.float32)
 
 
 def _responses(embeddings: np.ndarray, matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -76,9 +110,19 @@ def _places(embeddings: np.ndarray, filters: list[np.ndarray], values: np.ndarra
     return out
 
 
-def _fit(values: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+def _fit(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    values, lists, counts, known = [], [], [], 0
+    for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"])):
+        words = words_of(part.column("text"))
+        values += [known + words.places[a:b] for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
+        lists.append(words.parts)
+        counts.append(np.diff(words.ends))
+        known += len(counts[-1])
+    parts_of, n_parts = np.concatenate(lists), np.concatenate(counts)
+    begin = np.cumsum(n_parts) - n_parts
+
     rng = np.random.default_rng(7)
-    embeddings = rng.normal(0, 0.1, (WORD_VALUES, EMBEDDING)).astype(np.float32)
+    embeddings = rng.normal(0, 0.1, (PART_VALUES, EMBEDDING)).astype(np.float32)
     filters = [rng.normal(0, 0.5, (width, EMBEDDING, FILTERS)).astype(np.float32) for width in WIDTHS]
     weights = np.append(rng.normal(0, 0.3, len(WIDTHS) * FILTERS), 0).astype(np.float32)
     parts = [embeddings, *filters, weights]
@@ -89,21 +133,27 @@ def _fit(values: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, list
             chosen = order[start : start + BATCH]
             flat = np.concatenate([values[k] for k in chosen])
             bounds = np.cumsum([0, *(len(values[k]) for k in chosen)])
-            # Only the batch's own words take part.
-            own, flat = np.unique(flat, return_inverse=True)
-            top, place = (f(embeddings[own], filters, flat, bounds) for f in (_pooled, _places))
+            # Only the batch's own words and their parts take part.
+            held, flat = np.unique(flat, return_inverse=True)
+            n = n_parts[held]
+            ends = np.concatenate(([0], np.cumsum(n)))
+            own, inner = np.unique(parts_of[np.arange(ends[-1]) + np.repeat(begin[held] - ends[:-1], n)], return_inverse=True)
+            embedded = _embedded(embeddings[own], inner, ends)
+            top, place = (f(embedded, filters, flat, bounds) for f in (_pooled, _places))
             active = np.maximum(top, 0)
             odds = active @ weights[:-1] + weights[-1]
             error = (1 / (1 + np.exp(-odds)) - labels[chosen]) / len(chosen)
-            grads = [np.zeros((len(own), EMBEDDING), np.float32), *(np.zeros_like(f) for f in filters), np.append(error @ active, error.sum())]
+            grads = [np.zeros((len(held), EMBEDDING), np.float32), *(np.zeros_like(f) for f in filters), np.append(error @ active, error.sum())]
             back = error[:, None] * weights[:-1] * (top > 0)
             for w, width in enumerate(WIDTHS):
                 for f in range(FILTERS):
                     at, g = place[:, w * FILTERS + f], back[:, w * FILTERS + f]
                     for k in range(width):
                         word = flat[np.minimum(at + k, len(flat) - 1)]
-                        grads[1 + w][k, :, f] = g @ embeddings[own[word]]
+                        grads[1 + w][k, :, f] = g @ embedded[word]
                         np.add.at(grads[0], word, g[:, None] * filters[w][k, :, f])
+            shared = np.repeat(grads[0] / np.sqrt(n[:, None]), n, axis=0)
+            grads[0] = np.stack([np.bincount(inner, column, len(own)) for column in shared.T], axis=1).astype(np.float32)
             for p, (part, square, grad) in enumerate(zip(parts, squares, grads, strict=True)):
                 at = own if p == 0 else slice(None)
                 square[at] = 0.95 * square[at] + 0.05 * grad**2
@@ -113,8 +163,8 @@ def _fit(values: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, list
 
 def log_odds(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     """How likely each whole text is toxic, as log odds over its language's threshold."""
-    values, bounds = word_values(column)
-    top = _pooled(model.embeddings, model.filters, values, bounds)
+    words = words_of(column)
+    top = _pooled(_embedded(model.embeddings, words.parts, words.ends), model.filters, words.places, words.bounds)
     odds = np.maximum(top, 0) @ model.weights[:-1] + model.weights[-1]
     shares = language.proportions(model.languages, column)
     own = np.where(shares.any(axis=1), shares.argmax(axis=1), len(model.languages.languages)) if shares.shape[1] else np.zeros(len(column), int)
@@ -149,11 +199,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["draw", "text"], ignore_index=True)
         texts = pa.array(frame["text"], pa.large_string())
-        values, bounds = word_values(texts)
-        values = [values[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
         truth = frame["toxic"].to_numpy(np.float32)
         aside = np.arange(len(frame)) % 5 == 4
-        learned = _fit([v for v, a in zip(values, aside, strict=True) if not a], truth[~aside])
+        learned = _fit(texts.filter(pa.array(~aside)), truth[~aside])
         model = ToxicityModel(*learned, languages, np.zeros(len(languages.languages) + 1, np.float32))
         at = np.flatnonzero(aside) if aside.any() else np.arange(len(frame))
         odds = np.concatenate([log_odds(model, texts.take(pa.array(at[k : k + 200]))) for k in range(0, len(at), 200)])
@@ -170,9 +218,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     arrays = [np.frombuffer(r["values"], "<f4") for r in sorted(found, key=lambda r: r["part"])]
     if not arrays:
         blank = [np.zeros((w, EMBEDDING, FILTERS), np.float32) for w in WIDTHS]
-        return ToxicityModel(np.zeros((WORD_VALUES, EMBEDDING), np.float32), blank, np.append(np.zeros(len(WIDTHS) * FILTERS), -1), languages, np.zeros(len(languages.languages) + 1))
+        return ToxicityModel(np.zeros((PART_VALUES, EMBEDDING), np.float32), blank, np.append(np.zeros(len(WIDTHS) * FILTERS), -1), languages, np.zeros(len(languages.languages) + 1))
     filters = [a.reshape(w, EMBEDDING, FILTERS) for w, a in zip(WIDTHS, arrays[1:4], strict=True)]
-    return ToxicityModel(arrays[0].reshape(WORD_VALUES, EMBEDDING), filters, arrays[4], languages, arrays[5])
+    return ToxicityModel(arrays[0].reshape(PART_VALUES, EMBEDDING), filters, arrays[4], languages, arrays[5])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -227,6 +227,15 @@ def test_toxicity_on_texts_held_out(spark, docs, nothing):
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_toxicity(docs, toxicity.train(docs, frame.where("false"))).collect())
 
 
+def test_toxicity_reads_whole_words_and_unspaced_scripts():
+    words = toxicity.words_of(pa.array(["conformist conformable Conformist", "今日は良い天気です", "ตัวอย่าง", None]))
+    first, second, again = words.places[:3]
+    assert first == again != second
+    parts = [set(words.parts[words.ends[k] : words.ends[k + 1]].tolist()) for k in (first, second)]
+    assert parts[0] != parts[1] and len(parts[0] & parts[1]) == 4
+    assert np.diff(words.bounds).tolist() == [5, 11, 10, 2]
+
+
 def test_fingerprints_follow_shared_text(spark, docs, nothing):
     ranks = fingerprints.rarity_ranks(docs)
     a, b = sentences(60, 400), sentences(61, 400)
