@@ -20,13 +20,16 @@ GRAM = 4
 EMBEDDING = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
-#: At most about this many labelled documents are learned from, chosen by a hash of their text.
+#: The weights are fitted to at most about this many labelled documents, chosen by a hash of their doc_id.
 TRAINING_ROWS = 12_000
 EPOCHS = 5
 BATCH = 64
 RATE = 0.01
-#: Languages with fewer labelled documents share one threshold.
-LEAST_FOR_THRESHOLD = 200
+#: Languages with fewer labelled documents besides those share one threshold.
+LEAST_FOR_THRESHOLD = 40
+#: Scores are counted in so many steps for each unit of log odds, up to the last step on either side.
+BINS = 64
+MOST_BIN = 1 << 12
 
 
 class ToxicityModel(NamedTuple):
@@ -161,66 +164,87 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarr
     return embeddings, filters, weights
 
 
-def log_odds(model: ToxicityModel, column: pa.Array) -> np.ndarray:
-    """How likely each whole text is toxic, as log odds over its language's threshold."""
+def _scores(model: ToxicityModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How likely each whole text is toxic, as log odds, and the place of its threshold."""
     words = words_of(column)
     top = _pooled(_embedded(model.embeddings, words.parts, words.ends), model.filters, words.places, words.bounds)
     odds = np.maximum(top, 0) @ model.weights[:-1] + model.weights[-1]
     shares = language.proportions(model.languages, column)
     own = np.where(shares.any(axis=1), shares.argmax(axis=1), len(model.languages.languages)) if shares.shape[1] else np.zeros(len(column), int)
+    return odds, own
+
+
+def log_odds(model: ToxicityModel, column: pa.Array) -> np.ndarray:
+    """How likely each whole text is toxic, as log odds over its language's threshold."""
+    odds, own = _scores(model, column)
     return odds - model.thresholds[own]
 
 
-def _threshold(odds: np.ndarray, labels: np.ndarray) -> float:
+def _threshold(counts: pd.DataFrame) -> float:
     """The middle of the gap between scores where the fewest labels are on the wrong side."""
-    order = np.argsort(odds)
-    odds, labels = odds[order], labels[order]
-    wrong = np.concatenate(([0], np.cumsum(labels))) + np.concatenate((np.cumsum((1 - labels)[::-1])[::-1], [0]))
-    edges = np.concatenate(([odds[0] - 1], (odds[1:] + odds[:-1]) / 2, [odds[-1] + 1]))
+    by_bin = counts.pivot_table("count", "bin", "toxic", "sum", fill_value=0).reindex(columns=[0, 1], fill_value=0).sort_index()
+    bins, clean, toxic = by_bin.index.to_numpy(), by_bin[0].to_numpy(), by_bin[1].to_numpy()
+    wrong = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
+    edges = np.concatenate(([bins[0] - 1], (bins[1:] + bins[:-1]) / 2, [bins[-1] + 1]))
     best = edges[wrong == wrong.min()]
-    return float(best[len(best) // 2])
+    return float(best[len(best) // 2]) / BINS
+
+
+def thresholds(model: ToxicityModel, labelled: DataFrame) -> np.ndarray | None:
+    """A threshold for each language and one for all others, from every row of ``labelled`` (text, toxic); None without rows.
+
+    Only counts by language, label and score reach the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in chunks(batch)):
+            odds, own = _scores(model, part.column("text"))
+            bins = np.clip(np.round(odds * BINS), -MOST_BIN, MOST_BIN).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), part.column("toxic"), pa.array(bins)], ["own", "toxic", "bin"])
+
+    scored = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "own int, toxic int, bin int")
+    counts = scored.groupBy("own", "toxic", "bin").count().toPandas()
+    if counts.empty:
+        return None
+    found = np.full(len(model.languages.languages) + 1, _threshold(counts), np.float32)
+    for k in range(len(model.languages.languages)):
+        own = counts[counts["own"] == k]
+        if own["count"].sum() >= LEAST_FOR_THRESHOLD:
+            found[k] = _threshold(own)
+    return found
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from documents (doc_id, text, lang) with a label (doc_id, toxic of 0 or 1).
 
-    About ``rows`` labelled documents at most are used, whole, in one task: a fifth
-    of them set the thresholds, the others the weights. lang only teaches the
-    language model that picks a text's threshold. Without labelled documents all
-    texts score alike.
+    The weights are fitted in one task, to four fifths of the labelled documents
+    but no more than about ``rows``; all others set the thresholds. lang only
+    teaches the language model that picks a text's threshold. Without labelled
+    documents all texts score alike.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = docs.select("doc_id", "text", "lang").join(known, "doc_id")
-    share = min(1.0, rows / max(1, known.count()))
+    share = min(0.8, rows / max(1, known.count()))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    sample = labelled.where(draw < share * (1 << 20)).select("text", "lang", "toxic", draw.alias("draw"))
-    languages = language.train(sample)
+    sample = labelled.where(draw < share * (1 << 20)).select("text", "toxic", draw.alias("draw"))
+    languages = language.train(labelled)
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["draw", "text"], ignore_index=True)
-        texts = pa.array(frame["text"], pa.large_string())
-        truth = frame["toxic"].to_numpy(np.float32)
-        aside = np.arange(len(frame)) % 5 == 4
-        learned = _fit(texts.filter(pa.array(~aside)), truth[~aside])
-        model = ToxicityModel(*learned, languages, np.zeros(len(languages.languages) + 1, np.float32))
-        at = np.flatnonzero(aside) if aside.any() else np.arange(len(frame))
-        odds = np.concatenate([log_odds(model, texts.take(pa.array(at[k : k + 200]))) for k in range(0, len(at), 200)])
-        truth, spoken = truth[at], frame["lang"].to_numpy()[at]
-        model.thresholds[:] = _threshold(odds, truth)
-        for k, name in enumerate(languages.languages):
-            own = spoken == name
-            if own.sum() >= LEAST_FOR_THRESHOLD // 5:
-                model.thresholds[k] = _threshold(odds[own], truth[own])
-        arrays = [model.embeddings, *model.filters, model.weights, model.thresholds]
+        embeddings, filters, weights = _fit(pa.array(frame["text"], pa.large_string()), frame["toxic"].to_numpy(np.float32))
+        arrays = [embeddings, *filters, weights]
         return pd.DataFrame({"part": range(len(arrays)), "values": [a.astype("<f4").tobytes() for a in arrays]})
 
     found = sample.groupBy().applyInPandas(fit, "part int, values binary").collect()
     arrays = [np.frombuffer(r["values"], "<f4") for r in sorted(found, key=lambda r: r["part"])]
+    even = np.zeros(len(languages.languages) + 1, np.float32)
     if not arrays:
         blank = [np.zeros((w, EMBEDDING, FILTERS), np.float32) for w in WIDTHS]
-        return ToxicityModel(np.zeros((PART_VALUES, EMBEDDING), np.float32), blank, np.append(np.zeros(len(WIDTHS) * FILTERS), -1), languages, np.zeros(len(languages.languages) + 1))
+        return ToxicityModel(np.zeros((PART_VALUES, EMBEDDING), np.float32), blank, np.append(np.zeros(len(WIDTHS) * FILTERS), -1), languages, even)
     filters = [a.reshape(w, EMBEDDING, FILTERS) for w, a in zip(WIDTHS, arrays[1:4], strict=True)]
-    return ToxicityModel(arrays[0].reshape(PART_VALUES, EMBEDDING), filters, arrays[4], languages, arrays[5])
+    model = ToxicityModel(arrays[0].reshape(PART_VALUES, EMBEDDING), filters, arrays[4], languages, even)
+    chosen = thresholds(model, labelled.where(draw >= share * (1 << 20)))
+    return model._replace(thresholds=thresholds(model, sample) if chosen is None else chosen)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

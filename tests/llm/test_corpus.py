@@ -227,6 +227,16 @@ def test_toxicity_on_texts_held_out(spark, docs, nothing):
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_toxicity(docs, toxicity.train(docs, frame.where("false"))).collect())
 
 
+def test_all_other_labels_set_the_thresholds(spark, monkeypatch):
+    """Few documents are fitted, yet a rare language has a threshold of its own from all its labels."""
+    rows = [(k, sentences(k, 30, "stuvwxyz" if k % 20 == 0 else "abcdefg"), "zz" if k % 20 == 0 else "aa", int(k % 3 == 0)) for k in range(1200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    seen, threshold = [], toxicity._threshold
+    monkeypatch.setattr(toxicity, "_threshold", lambda counts: seen.append(int(counts["count"].sum())) or threshold(counts))
+    toxicity.train(frame.drop("toxic"), frame.select("doc_id", "toxic"), 100)
+    assert len(seen) == 3 and seen[0] == seen[1] + seen[2] > 1050 and 40 <= seen[2] <= 60
+
+
 def test_toxicity_reads_whole_words_and_unspaced_scripts():
     words = toxicity.words_of(pa.array(["conformist conformable Conformist", "今日は良い天気です", "ตัวอย่าง", None]))
     first, second, again = words.places[:3]
