@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,30 +18,31 @@ from layercake.session import checkpoint_dir
 LEAST_MATCH = 5
 
 
-def seeds(rows: DataFrame, key: str, width: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(key, seed, at, n): every run of ``width`` words of each text by its running hash, its first word's place
+def seeds(rows: DataFrame, key: str, widths: Sequence[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """(key, seed, at, n, width): every run of so many words of each text by its running hash, its first word's place
     and the text's number of words.
 
-    Words are runs of letters and digits in any case. With ``wanted``, seeds that
-    this filter can't hold are left out.
+    Words are runs of letters and digits in any case, and single characters in
+    scripts without spaces. With ``wanted``, seeds that this filter can't hold are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in chunks(batch)):
-            hashes, bounds = words(part.column("text"), NOT_ALPHANUMERIC)
-            rolled = shingles(hashes, width)
-            row = np.repeat(np.arange(len(part)), np.diff(bounds))
-            whole = row[: len(rolled)] == row[width - 1 :] if len(rolled) else np.zeros(0, bool)
-            if wanted is not None:
-                whole &= may_hold(wanted, rolled[: len(whole)].view(np.int64))
-            at = np.flatnonzero(whole)
-            row = row[at]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(key).take(pa.array(row)), pa.array(rolled[at].view(np.int64)), pa.array((at - bounds[row]).astype(np.int32)), pa.array(np.diff(bounds)[row].astype(np.int32))],
-                [key, "seed", "at", "n"],
-            )
-
-    return rows.select(F.col(key).cast("long"), F.lower("text").alias("text")).mapInArrow(run, f"`{key}` long, seed long, at int, n int")
+            hashes, bounds = words(part.column("text"), NOT_ALPHANUMERIC, split=True)
+            rows_of = np.repeat(np.arange(len(part)), np.diff(bounds))
+            for width in widths:
+                rolled = shingles(hashes, width)
+                whole = rows_of[: len(rolled)] == rows_of[width - 1 :] if len(rolled) else np.zeros(0, bool)
+                if wanted is not None:
+                    whole &= may_hold(wanted, rolled[: len(whole)].view(np.int64))
+                at = np.flatnonzero(whole)
+                row = rows_of[at]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(key).take(pa.array(row)), pa.array(rolled[at].view(np.int64)), pa.array((at - bounds[row]).astype(np.int32)), pa.array(np.diff(bounds)[row].astype(np.int32)), pa.array(np.full(len(at), width, np.int32))],
+                    [key, "seed", "at", "n", "width"],
+                )
+
+    return rows.select(F.col(key).cast("long"), F.lower("text").alias("text")).mapInArrow(run, f"`{key}` long, seed long, at int, n int, width int")
 
 
 def tiles(item: dict[int, list[int]], width: int) -> list[tuple[int, int, int]]:
@@ -82,31 +83,33 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, l
     Takes docs (doc_id, text) and benchmark (item_id, text). Parts are runs of
     ``least_match`` words or more that stand in both, none counted twice. Returns
     doc_id, item_id, coverage and tiles, an array of (item_word, doc_word, words).
-    An item shorter than ``least_match`` words is never found; NULL and empty texts
-    hold nothing. Repeated rows are taken as one text. Other columns are not read.
+    An item shorter than ``least_match`` words is found where it stands whole; NULL
+    and empty texts hold nothing. Repeated rows are taken as one text. Other columns are not read.
     """
     checkpoint_dir(docs.sparkSession)
-    items = seeds(benchmark, "item_id", least_match).distinct().checkpoint()
-    hits = seeds(docs, "doc_id", least_match, value_filter(items, "seed")).select("doc_id", "seed", "at")
+    own_width = F.least("n", F.lit(least_match))
+    items = seeds(benchmark, "item_id", range(1, least_match + 1)).where(F.col("width") == own_width).distinct().checkpoint()
+    widths = [r["width"] for r in items.select("width").distinct().collect()]
+    hits = seeds(docs, "doc_id", widths, value_filter(items, "seed")).select("doc_id", "seed", "at")
     in_docs = hits.groupBy("doc_id", "seed").agg(F.collect_set("at").alias("there"))
     in_items = items.select("item_id", "seed", "n", F.col("at").alias("here"))
 
     @F.pandas_udf("array<struct<item_word:int, doc_word:int, words:int>>")
-    def tiled(matches: pd.Series) -> pd.Series:
-        def one(found) -> list[tuple[int, int, int]]:
+    def tiled(matches: pd.Series, width: pd.Series) -> pd.Series:
+        def one(found, width: int) -> list[tuple[int, int, int]]:
             places = defaultdict(list)
             for match in found:
                 places[match["here"]].extend(match["there"])
-            return tiles(places, least_match)
+            return tiles(places, width)
 
-        return matches.map(one)
+        return pd.Series([one(*row) for row in zip(matches, width, strict=True)], dtype=object)
 
     pairs = in_docs.join(in_items, "seed").groupBy("doc_id", "item_id", "n").agg(
         F.count("*").alias("seeds"), F.collect_list(F.struct("here", "there")).alias("matches")
     )
     # Seeds at m places of an item cover at most m times their width.
     enough = pairs.where(F.col("seeds") * least_match >= coverage * F.col("n"))
-    covered = enough.select("doc_id", "item_id", "n", tiled("matches").alias("tiles"))
+    covered = enough.select("doc_id", "item_id", "n", tiled("matches", own_width).alias("tiles"))
     share = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["words"]) / F.col("n")
     return covered.withColumn("coverage", share).where(F.col("coverage") >= coverage).select("doc_id", "item_id", "coverage", "tiles")
 

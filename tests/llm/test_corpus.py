@@ -105,6 +105,14 @@ def test_contamination_finds_reordered_parts(spark, docs, nothing):
     assert decontamination.contaminated(nothing, benchmark).count() == 0
 
 
+def test_contamination_by_short_and_unspaced_items(spark):
+    items = [(1, "Blue zebra?"), (2, "今日は良い天気ですね"), (3, "zebra"), (4, "zebra blue"), (5, "?!")]
+    texts = [(1, "A blue zebra, one more blue zebra."), (2, "彼は言った今日は良い天気ですねと言った"), (3, "blue zebras"), (4, "今日は雨です")]
+    docs, benchmark = (spark.createDataFrame(rows, f"{key} long, text string") for rows, key in ((texts, "doc_id"), (items, "item_id")))
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): [tuple(t) for t in r["tiles"]] for r in found} == {(1, 1): [(0, 1, 2)], (1, 3): [(0, 2, 1)], (2, 2): [(0, 5, 10)]}
+
+
 def test_tiles_mark_each_word_once():
     # abcabc in the item against one abc: three words match once.
     assert decontamination.tiles({0: [0], 3: [0]}, 3) == [(0, 0, 3)]
