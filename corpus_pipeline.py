@@ -18,8 +18,10 @@ from layercake.session import checkpoint_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in no language: without text or without a letter."""
-    columns = tuple(docs.columns)
-    found = language.identify_languages(docs.select(*columns), language.train(docs), columns)
+    columns, model = tuple(docs.columns), language.train(docs)
+    if not model.languages:  # no row names its language
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = language.identify_languages(docs.select(*columns), model, columns)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*columns)
 
 

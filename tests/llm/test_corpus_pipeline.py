@@ -21,3 +21,8 @@ def test_packed_sequences_hold_the_tokens(spark):
         assert encoding.decode(ids) == (text or "")
     ordered = packed.sort_values(["sequence_id", "offset"])
     assert (ordered.groupby("sequence_id")["length"].cumsum() - ordered["length"] == ordered["offset"]).all()
+
+
+def test_documents_without_a_named_language_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "слово", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
