@@ -25,8 +25,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*columns)
 
 
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """Of rows with the same doc_id, the one whose other values come first in order."""
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return docs
+    values = F.struct(*(c for c in docs.columns if c != "doc_id"))
+    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(values).alias("first"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(first.select("doc_id", "first.*")).select(docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of similar ones (five-word shingles, 80 percent)."""
+    checkpoint_dir(spark)
+    docs = one_row_per_document(docs)
     groups = similarity_join.similar_groups(docs, percent=80, width=5)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
