@@ -8,7 +8,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm import archives, decontamination, language, language_model, packing, personal_data, shards, similarity_join, toxicity
+from layercake.llm import (
+    archives,
+    decontamination,
+    language,
+    language_model,
+    packing,
+    personal_data,
+    ranked_search,
+    shards,
+    similarity_join,
+    toxicity,
+    word_bpe,
+)
 from layercake.session import checkpoint_dir
 
 
@@ -83,3 +95,18 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").withColumn("learned", fold(10) != 0)
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "code_length")
     return language_model.score_texts(docs).select("doc_id", (~F.col("learned")).alias("held_out"), *columns)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by a word-level vocabulary and decoded again, as checksums of ids and text."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = word_bpe.decode(word_bpe.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
