@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 LINES_PER_BLOCK = 3000
 READ_AT_ONCE = 8 << 20
 COMPRESSION = 3
+#: Where a block of the index stands, and its first entry, by which the directory is searched.
+DIRECTORY = "key string, page_id long, first_file string, first_offset long, file string, offset long, length long"
 ENTRY = "key string, page_id long, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, payload_digest string, refers_to long, payload_bytes long, payload binary"
 
@@ -74,7 +76,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     refer to it; rows that repeat that page_id are stored whole too. NULL html is
     empty. Each task writes files of its own under ``folder`` (any store that
     pyarrow reaches), and the table lists those of completed tasks only: what a
-    lost task left is never read.
+    lost task left is never read. Without pages the table is empty.
     """
     digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", digest.alias("digest"))
@@ -109,8 +111,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 def write_index(records: DataFrame, folder: str) -> DataFrame:
     """Sort the records by URL key into compressed blocks, and return the block directory.
 
-    A block holds ``LINES_PER_BLOCK`` lines; the directory has its first key, file,
-    offset and length.
+    A block holds ``LINES_PER_BLOCK`` lines. The directory has a row for each, with
+    its whole first entry, as one URL can fill many blocks. Without records it is empty.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,7 @@ def write_index(records: DataFrame, folder: str) -> DataFrame:
         def block() -> tuple:
             data = gzip.compress("".join(f"{line[0]} {json.dumps(line[1:])}\n" for line in held).encode(), mtime=0)
             out.write(data)
-            return held[0][0], name, at, len(data)
+            return *held[0][:4], name, at, len(data)
 
         blocks = []
         for batch in batches:
@@ -134,12 +136,13 @@ def write_index(records: DataFrame, folder: str) -> DataFrame:
             blocks.append(block())
         if out is not None:
             out.close()
-        columns = list(zip(*blocks, strict=True)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)], ["first_key", "file", "offset", "length"])
+        columns = list(zip(*blocks, strict=True)) or [[]] * 7
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [field.split()[0] for field in DIRECTORY.split(", ")])
 
     order = ["key", "page_id", "file", "offset"]
     ranged = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged.mapInArrow(write, "first_key string, file string, offset long, length long").write.parquet(f"{folder}/directory")
+    ranged.mapInArrow(write, DIRECTORY).write.parquet(f"{folder}/directory")
     return records.sparkSession.read.parquet(f"{folder}/directory")
 
 
@@ -165,16 +168,17 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
         store, path = _store(folder)
         name, source, held, start = None, None, b"", 0
         for batch in batches:
-            found = []
+            found, size = [], 0
             for file, offset, length in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if file != name:
                     name, source, held, start = file, store.open_input_file(f"{path}/{file}"), b"", 0
                 if not start <= offset <= offset + length <= start + len(held):
                     held, start = source.read_at(max(length, READ_AT_ONCE), offset), offset
                 found.append(parse_record(zlib.decompress(held[offset - start : offset - start + length], 31)))
-                if sum(len(r[-1] or b"") for r in found[-1:]) > READ_AT_ONCE or len(found) == 500:
+                size += len(found[-1][-1] or b"")
+                if size > READ_AT_ONCE or len(found) == 500:
                     yield _batch(found)
-                    found = []
+                    found, size = [], 0
             if found:
                 yield _batch(found)
 
@@ -190,14 +194,15 @@ def _batch(found: list[tuple]) -> pa.RecordBatch:
 
 
 def find_url(directory: DataFrame, folder: str, url: str) -> list[tuple]:
-    """All records of one URL: two range reads after a binary search of the directory.
+    """All records of one URL: range reads of index blocks and records after a search of the directory.
 
-    Spark looks up the last block that starts before the key and those that start
-    with it; only these are read.
+    Spark looks up the last block that starts before the key, by the order of the
+    whole index, and those that start with it; only these are read. A URL that was
+    never stored has none.
     """
     key = url_key(url)
-    before = directory.where(F.col("first_key") < key).orderBy(F.desc("first_key")).limit(1)
-    blocks = before.unionByName(directory.where(F.col("first_key") == key)).collect()
+    before = directory.where(F.col("key") < key).orderBy(*map(F.desc, ("key", "page_id", "first_file", "first_offset"))).limit(1)
+    blocks = before.unionByName(directory.where(F.col("key") == key)).collect()
     store, path = _store(folder)
     out = []
     for block in blocks:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -35,10 +35,25 @@ def byte_bpe(folder: str, name: str = "byte_bpe_50k.tiktoken"):
     return tiktoken.Encoding(name, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def encoder(folder: str) -> Callable[[str], list[int]]:
+    """Text to token ids. Very long runs of white space are beyond the fast tokenizer; such a text goes to the slower one."""
+    from tokenizers import Tokenizer
+
+    fast = partial(byte_bpe(folder).encode, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast(text)
+        except ValueError:
+            return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def tokenize_pieces(docs: DataFrame, folder: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document and a closing end token, cut into pieces of at most ``capacity``.
 
-    ``folder`` holds the rank file and must be readable on every executor. Only
+    ``folder`` holds the vocabulary's files and must be readable on every executor. Only
     documents over the capacity are cut; all their pieces are full but the first.
     A NULL or empty text is the end token alone. Returns doc_id, piece, start
     (tokens before it), length and ids (little-endian unsigned 32-bit, binary).
@@ -46,7 +61,7 @@ def tokenize_pieces(docs: DataFrame, folder: str, capacity: int = CAPACITY) -> D
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(byte_bpe(folder).encode, allowed_special="all")
+        encode = encoder(folder)
         for batch in (part for whole in batches for part in chunks(whole)):
             out: tuple[list, ...] = ([], [], [], [], [])
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
@@ -112,7 +127,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` has doc_id, piece and length, from 1 to ``capacity``; other columns
     are carried along. Adds sequence_id and offset, the place there, without gaps
-    from 0. Only counts by length reach the driver. A piece finds its place by its
+    from 0. Rows that repeat a doc_id and piece have places of their own. Only counts by length reach the driver. A piece finds its place by its
     rank among pieces of its length; ranks are counted in buckets, so a length
     that a third of all documents share is no large task. An empty table gives no
     rows.

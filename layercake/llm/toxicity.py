@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layercake.llm import language
+from layercake.llm.filters import may_hold, value_filter
 from layercake.llm.text import NOT_ALPHANUMERIC, chunks, lower_ascii, utf8, word_hashes, word_spans
 
 PART_VALUES = 1 << 16
@@ -25,8 +26,8 @@ TRAINING_ROWS = 12_000
 EPOCHS = 5
 BATCH = 64
 RATE = 0.01
-#: Languages with fewer labelled documents besides those share one threshold.
-LEAST_FOR_THRESHOLD = 40
+#: The threshold of all languages counts as much as so many labelled documents of a language's own.
+SHARED_WEIGHT = 40
 #: Scores are counted in so many steps for each unit of log odds, up to the last step on either side.
 BINS = 64
 MOST_BIN = 1 << 12
@@ -190,27 +191,30 @@ def _threshold(counts: pd.DataFrame) -> float:
     return float(best[len(best) // 2]) / BINS
 
 
-def thresholds(model: ToxicityModel, labelled: DataFrame) -> np.ndarray | None:
-    """A threshold for each language and one for all others, from every row of ``labelled`` (text, toxic); None without rows.
+def thresholds(model: ToxicityModel, docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
+    """A threshold for each language and one for all others, from every document with a row in ``labels``; None without any.
 
-    Only counts by language, label and score reach the driver.
+    The texts are scored where they are read, and only their scores are joined with
+    the labels. Counts by language, label and score reach the driver.
     """
+    wanted = value_filter(labels, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in chunks(batch)):
-            odds, own = _scores(model, part.column("text"))
-            bins = np.clip(np.round(odds * BINS), -MOST_BIN, MOST_BIN).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), part.column("toxic"), pa.array(bins)], ["own", "toxic", "bin"])
-
-    scored = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "own int, toxic int, bin int")
-    counts = scored.groupBy("own", "toxic", "bin").count().toPandas()
+        for batch in batches:
+            for part in chunks(batch.filter(pa.array(may_hold(wanted, batch.column("doc_id").to_numpy())))):
+                odds, own = _scores(model, part.column("text"))
+                bins = np.clip(np.round(odds * BINS), -MOST_BIN, MOST_BIN).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(own.astype(np.int32)), pa.array(bins)], ["doc_id", "own", "bin"])
+
+    scored = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, own int, bin int")
+    counts = scored.join(labels, "doc_id").groupBy("own", "toxic", "bin").count().toPandas()
     if counts.empty:
         return None
-    found = np.full(len(model.languages.languages) + 1, _threshold(counts), np.float32)
-    for k in range(len(model.languages.languages)):
-        own = counts[counts["own"] == k]
-        if own["count"].sum() >= LEAST_FOR_THRESHOLD:
-            found[k] = _threshold(own)
+    shared = _threshold(counts)
+    found = np.full(len(model.languages.languages) + 1, shared, np.float32)
+    for k, own in counts[counts["own"] < len(found) - 1].groupby("own"):
+        n = own["count"].sum()
+        found[k] = (n * _threshold(own) + SHARED_WEIGHT * shared) / (n + SHARED_WEIGHT)
     return found
 
 
@@ -218,16 +222,18 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     """Learn from documents (doc_id, text, lang) with a label (doc_id, toxic of 0 or 1).
 
     The weights are fitted in one task, to four fifths of the labelled documents
-    but no more than about ``rows``; all others set the thresholds. lang only
-    teaches the language model that picks a text's threshold. Without labelled
-    documents all texts score alike.
+    but no more than about ``rows``; all others set the thresholds. The lang of all
+    ``docs`` only teaches the language model that picks a text's threshold. Without
+    labelled documents all texts score alike.
     """
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text", "lang").join(known, "doc_id")
+    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = known.agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(0.8, rows / max(1, known.count()))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    sample = labelled.where(draw < share * (1 << 20)).select("text", "toxic", draw.alias("draw"))
-    languages = language.train(labelled)
+    # No more than about ``rows`` labels, so they can go to every task that reads texts.
+    chosen = F.broadcast(known.where(draw < share * (1 << 20)))
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", draw.alias("draw"))
+    languages = language.train(docs)
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["draw", "text"], ignore_index=True)
@@ -243,8 +249,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
         return ToxicityModel(np.zeros((PART_VALUES, EMBEDDING), np.float32), blank, np.append(np.zeros(len(WIDTHS) * FILTERS), -1), languages, even)
     filters = [a.reshape(w, EMBEDDING, FILTERS) for w, a in zip(WIDTHS, arrays[1:4], strict=True)]
     model = ToxicityModel(arrays[0].reshape(PART_VALUES, EMBEDDING), filters, arrays[4], languages, even)
-    chosen = thresholds(model, labelled.where(draw >= share * (1 << 20)))
-    return model._replace(thresholds=thresholds(model, sample) if chosen is None else chosen)
+    found = thresholds(model, docs, known.where(draw >= share * (1 << 20)))
+    return model._replace(thresholds=thresholds(model, docs, known) if found is None else found)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import itertools
 import os
 import random
@@ -144,6 +146,18 @@ def test_special_tokens_are_one_id(spark):
     assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in pieces} == {k: tokenizer.encode(t).ids + [packing.END_TOKEN] for k, t in enumerate(texts)}
 
 
+def test_long_runs_of_white_space_are_encoded(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a" + "\n" * 1_000_000, " " * 1_000_001 + "b", "short"]
+    pieces = packing.tokenize_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder).toPandas()
+    for k, own in pieces.sort_values("piece").groupby("doc_id")["ids"]:
+        ids = np.frombuffer(b"".join(own), "<u4").tolist()
+        assert ids == tokenizer.encode(texts[k], add_special_tokens=False).ids + [packing.END_TOKEN]
+
+
 def test_plan_is_optimal_on_small_instances():
     def fewest(items: list[int], bins: tuple[int, ...] = ()) -> int:
         if not items:
@@ -208,6 +222,25 @@ def test_archives_round_trip(spark, scratch):
     assert archives.find_url(directory, out, "http://nowhere.example.com/") == []
 
 
+def test_every_capture_of_a_url_is_found(spark, scratch, monkeypatch, nothing):
+    """URLs that fill several index blocks, each looked up and compared with a plain filter."""
+    monkeypatch.setattr(archives, "LINES_PER_BLOCK", 3)
+    rng = random.Random(11)
+    urls = [f"http://{host}.example.com/{path}" for host in "abc" for path in range(4)]
+    pages = [(k, rng.choice(urls[: 1 + k % 12]), f"<p>{k % 20}</p>") for k in range(120)]
+    out = f"file://{scratch}/captures"
+    written = archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), out)
+    directory = archives.write_index(written, out)
+    for url in urls:
+        found = sorted(archives.find_url(directory, out, url))
+        assert [r[0] for r in found] == [k for k, own, _ in pages if own == url]
+        assert all(r[3] == base64.b32encode(hashlib.sha1(pages[r[0]][2].encode()).digest()).decode() for r in found)
+    empty = nothing.selectExpr("doc_id AS page_id", "text AS url", "text AS html")
+    out = f"file://{scratch}/no-captures"
+    directory = archives.write_index(archives.write_archives(empty, out), out)
+    assert archives.read_archives(directory, out).count() == 0 and archives.find_url(directory, out, urls[0]) == []
+
+
 def test_languages_of_mixed_texts(spark, docs, nothing):
     taught = [(k, sentences(k, 80, "abcdefg"), "aa") for k in range(20)] + [(k, sentences(k, 80, "stuvwxyz"), "zz") for k in range(20, 40)]
     model = language.train(spark.createDataFrame(taught, "doc_id long, text string, lang string"))
