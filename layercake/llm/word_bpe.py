@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +49,11 @@ def _spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
 
 def _planes(values: np.ndarray) -> bytes:
     """Numbers below 2**32, compressed byte by byte of equal rank."""
-    return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _block(parts: list[pa.RecordBatch]) -> tuple[list[int], list[int], bytes, bytes]:
@@ -66,17 +66,17 @@ def _block(parts: list[pa.RecordBatch]) -> tuple[list[int], list[int], bytes, by
         ids += part.column("doc_id").to_pylist()
         sizes.append(np.diff(np.searchsorted(first, starts)))
         hashes.append(own)
-        places.append(place + known)
+        places.append((place + known).astype(np.uint32))
         held.append(_spans(data, first[at], last[at]))
         known += len(own)
     _, at, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    places = place[np.concatenate(places)]
+    places = place.astype(np.uint32)[np.concatenate(places)]
     # Common words come first, so that their places are small numbers.
     order = np.argsort(-np.bincount(places, minlength=len(at)), kind="stable")
-    rank = np.empty(len(at), np.int64)
+    rank = np.empty(len(at), np.uint32)
     rank[order] = np.arange(len(at))
     words = pa.chunked_array(held).take(pa.array(at[order])).to_pylist()
-    return ids, np.concatenate(sizes).tolist(), _planes(rank[places]), zlib.compress(b"\n".join(words), 1)
+    return ids, np.concatenate(sizes).tolist(), _planes(rank[places]), zstandard.compress(b"\n".join(words))
 
 
 def split_blocks(docs: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def distinct_words(blocks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
-                listed = pa.array([w for w in zlib.decompress(words.as_py()).split(b"\n") if w], pa.binary()).cast(pa.string())
+                listed = pa.array([w for w in zstandard.decompress(words.as_py()).split(b"\n") if w], pa.binary()).cast(pa.string())
                 for start in range(0, len(listed), WORDS_AT_ONCE):
                     own = listed[start : start + WORDS_AT_ONCE]
                     yield pa.RecordBatch.from_arrays([own, pa.array(np.full(len(own), block)), pa.array(np.arange(start, start + len(own), dtype=np.int32))], ["word", "block", "at"])
@@ -127,6 +127,17 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+def _packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Encoded words as one row for each block: their places, numbers of tokens and tokens."""
+    rows = pa.Table.from_batches(parts).sort_by([("block", "ascending"), ("at", "ascending")]).combine_chunks()
+    block, at, ids = rows["block"].to_numpy(), rows["at"].to_numpy(), rows["ids"].combine_chunks()
+    size = ids.value_lengths().to_numpy()
+    ends, tokens = np.concatenate(([0], np.cumsum(size))), ids.flatten().to_numpy()
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(block)) + 1, [len(block)]))
+    out = [(int(block[a]), _planes(at[a:b]), _planes(size[a:b]), _planes(tokens[ends[a] : ends[b]])) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["block", "at", "lengths", "tokens"])
+
+
 def encode(docs: DataFrame, path: str) -> DataFrame:
     """Token ids of every whole text by the word-level BPE vocabulary in the file ``path``, which every executor can read.
 
@@ -142,29 +153,37 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     blocks = split_blocks(docs).repartition("block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
+        tokenizer, held, size = _tokenizer(path), [], 0
         for batch in batches:
             words = batch.column("word").dictionary_encode()
             found = tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(x.ids, "<u4").tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("at"), ids.take(words.indices)], ["block", "at", "ids"])
+            ids = pa.array([x.ids for x in found], pa.list_(pa.uint32())).take(words.indices)
+            held.append(pa.RecordBatch.from_arrays([batch.column("block"), batch.column("at"), ids], ["block", "at", "ids"]))
+            size += len(batch)
+            if size >= WORDS_AT_ONCE:
+                yield _packed(held)
+                held, size = [], 0
+        if held:
+            yield _packed(held)
 
-    encoded = distinct_words(blocks).mapInArrow(run, "block long, at int, ids binary")
+    encoded = distinct_words(blocks).mapInArrow(run, "block long, at binary, lengths binary, tokens binary")
 
     def join(rows: pa.Table, found: pa.Table) -> pa.Table:
-        found = found.sort_by("at")["ids"].combine_chunks()
-        size = pc.binary_length(found).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-        held = np.frombuffer(b"".join(found.to_pylist()), "<u4")
-        begin = np.cumsum(size) - size
+        at, size, held = (np.concatenate([np.zeros(0, np.uint32), *map(_from_planes, found[c].to_pylist())]) for c in ("at", "lengths", "tokens"))
+        begin, length = np.zeros((2, len(at)), np.int64)
+        begin[at], length[at] = np.cumsum(size, dtype=np.int64) - size, size
         out = []
-        for row in rows.select(["ids", "sizes", "places"]).to_pylist():
-            places, bounds = _from_planes(row["places"]), np.concatenate(([0], np.cumsum(row["sizes"]))).astype(np.int64)
-            for a, b in zip(bounds, bounds[1:], strict=False):
-                own = places[a:b]
-                n = size[own]
-                ends = np.cumsum(n)
-                out.append(held[np.arange(ends[-1] if b > a else 0) + np.repeat(begin[own] - ends + n, n)].tobytes())
-        return pa.table([pa.array([i for ids in rows["ids"].to_pylist() for i in ids], pa.int64()), pa.array(out, pa.binary())], ["doc_id", "ids"])
+        for ids, sizes, places in zip(*(rows[c].to_pylist() for c in ("ids", "sizes", "places")), strict=True):
+            places, ends = _from_planes(places), np.cumsum(sizes)
+            for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(ends // WORDS_AT_ONCE)) + 1):
+                own = places[ends[some[0]] - sizes[some[0]] : ends[some[-1]]]
+                n = length[own]
+                last = np.concatenate(([0], np.cumsum(n)))
+                tokens = held[np.arange(last[-1]) + np.repeat(begin[own] - last[:-1], n)]
+                bounds = 4 * last[np.concatenate(([0], ends[some] - ends[some[0]] + sizes[some[0]]))]
+                texts = pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)]).cast(pa.binary())
+                out.append(pa.RecordBatch.from_arrays([pa.array(ids[some[0] : some[-1] + 1], pa.int64()), texts], ["doc_id", "ids"]))
+        return pa.Table.from_batches(out)
 
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, "doc_id long, ids binary")
 
