@@ -20,6 +20,15 @@ def agg_sum(c: str) -> Column:
     return F.coalesce(F.sum(F.col(quote(c))), F.lit(0).cast("double"))
 
 
+def exact_parts(c: str, scale: int = 10) -> tuple[Column, Column]:
+    """A double column as two: the values that DECIMAL(38, scale) holds exactly, and the others; see :func:`agg_exact_sum`."""
+    x = F.col(quote(c))
+    kind = f"decimal(38,{scale})"
+    small = F.abs(x) < 10.0 ** (27 - scale)
+    exact = F.when(small, F.when(x.cast(kind).cast("double") == x, x.cast(kind)))
+    return exact, F.when(exact.isNull(), x)
+
+
 def agg_exact_sum(c: str, scale: int = 10) -> Column:
     """Sum of a double column that for ordinary amounts does not depend on the order of addition.
 
@@ -29,11 +38,7 @@ def agg_exact_sum(c: str, scale: int = 10) -> Column:
     decimals, are summed as doubles and added. Infinities and NaN follow IEEE rules.
     All NULL gives 0.
     """
-    x = F.col(quote(c))
-    kind = f"decimal(38,{scale})"
-    small = F.abs(x) < 10.0 ** (27 - scale)
-    exact = F.when(small, F.when(x.cast(kind).cast("double") == x, x.cast(kind)))
-    rest = F.when(exact.isNull(), x)
+    exact, rest = exact_parts(c, scale)
     return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0))
 
 

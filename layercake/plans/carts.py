@@ -11,7 +11,7 @@ gold_layer.state_sales_summary      buying customers and revenue per country and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,14 +85,15 @@ def customer_details_raw(users: DataFrame, load_time: datetime | None = None) ->
     return kept.select(*CUSTOMER_COLUMNS, load_stamp(load_time).alias("loading_datetime"), *READ_ORDER)
 
 
-def carts_record_raw(carts: DataFrame, load_time: datetime | None = None) -> DataFrame:
+def carts_record_raw(carts: DataFrame, load_time: datetime | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """One row per product line, with the cart's id, owner and total; thumbnail dropped.
 
     Carts whose products are empty or NULL give no rows. Text measures stay text.
+    The cart columns in ``extra`` are carried along, named like ``cart_id``.
     """
     element = carts.schema["products"].dataType.elementType
     kept = [f.name for f in element.fields if f.name != "thumbnail"]
-    lines = explode_with_parent(carts, "products", meta=["id", "userId", "total"], meta_prefix="cart_", fields=kept)
+    lines = explode_with_parent(carts, "products", meta=["id", "userId", "total", *extra], meta_prefix="cart_", fields=kept)
     return lines.withColumn("loading_datetime", load_stamp(load_time))
 
 
@@ -115,17 +116,21 @@ def clean_customers(customers_raw: DataFrame, keep: list[str] | None = None) ->
     return first.withColumns(names) if names else first
 
 
+def typed_lines(lines_raw: DataFrame) -> DataFrame:
+    """Lines with an owner and a title, measures coerced to double."""
+    lines = rename_mapped(lines_raw, LINE_RENAMES)
+    lines = drop_null_rows(lines, ["userId", "product_name"])
+    return drop_columns(coerce_numeric_columns(lines, MEASURES), ["loading_datetime"])
+
+
 def clean_lines(lines_raw: DataFrame) -> DataFrame:
-    """Lines with an owner and a title, measures coerced to double, repeats removed.
+    """Typed lines, repeats removed.
 
     The distinct runs on the wide line (every product field, coerced), before
     any projection: two lines that differ only in a pass-through field are
     both kept.
     """
-    lines = rename_mapped(lines_raw, LINE_RENAMES)
-    lines = drop_null_rows(lines, ["userId", "product_name"])
-    lines = coerce_numeric_columns(lines, MEASURES)
-    return distinct_rows(drop_columns(lines, ["loading_datetime"]))
+    return distinct_rows(typed_lines(lines_raw))
 
 
 def cart_user_enriched(customers_raw: DataFrame, lines_raw: DataFrame) -> DataFrame:

@@ -102,9 +102,8 @@ class LayerStore:
         """
         self.ensure_layer(layer)
         name = f"{quote(layer)}.{quote(table)}"
-        if self.exists(layer, table) and self.spark.catalog.getTable(f"{layer}.{table}").tableType == "MANAGED":
-            # dropping a managed table deletes its files, which this store did not write
-            raise ValueError(f"{layer}.{table} is a managed table; it is not replaced")
+        if self._kind(layer, table) == "VIEW":
+            self.spark.sql(f"DROP VIEW {name}")
         if self.exists(layer, table) and self.table(layer, table).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {name}")
@@ -112,6 +111,27 @@ class LayerStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(f"{layer}.{table}", path=location, source="parquet", schema=schema)
 
+    def _kind(self, layer: str, table: str) -> str | None:
+        """VIEW, EXTERNAL or None; a managed table is refused, as dropping it deletes files that this store did not write."""
+        kind = self.spark.catalog.getTable(f"{layer}.{table}").tableType if self.exists(layer, table) else None
+        if kind == "MANAGED":
+            raise ValueError(f"{layer}.{table} is a managed table; it is not replaced")
+        return kind
+
+    def publish_view(self, layer: str, view: str, query: str, label: str) -> None:
+        """Make ``layer.view`` show ``query``, in the place of a table or view of that name.
+
+        ``label`` says what the view is; one that has it already is left as it is.
+        """
+        self.ensure_layer(layer)
+        name = f"{quote(layer)}.{quote(view)}"
+        kind = self._kind(layer, view)
+        if kind == "VIEW" and self.spark.catalog.getTable(f"{layer}.{view}").description == label:
+            return
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{label}' AS {query}")
+
     def write_version(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> Commit:
         """Write ``df`` to a new version folder of the table without publishing it."""
         self.check_layer(layer)
