@@ -18,6 +18,8 @@ from layercake.llm.text import CHUNK_BYTES, WHITE_SPACE, chunks, utf8, word_hash
 
 BLOCK_BYTES = 32 << 20
 WORDS_AT_ONCE = 1 << 20
+#: Words whose tokens are put in place together.
+JOINED_AT_ONCE = 1 << 17
 LETTERS = bytes([*range(65, 91), *range(97, 123)])
 #: No token crosses the border between one of these and an ASCII letter.
 MARKS = b".,;:!?"
@@ -59,7 +61,8 @@ def _from_planes(data: bytes) -> np.ndarray:
 def _block(parts: list[pa.RecordBatch]) -> tuple[list[int], list[int], bytes, bytes]:
     """doc_ids, number of words in each, every word's place in the list of distinct words, and that list, one a line."""
     ids, sizes, hashes, places, held, known = [], [], [], [], [], 0
-    for part in parts:
+    while parts:
+        part = parts.pop(0)
         data, starts = utf8(part.column("text"))
         first, last = word_borders(data, starts)
         own, at, place = np.unique(word_hashes(data, first, last), return_index=True, return_inverse=True)
@@ -97,6 +100,8 @@ def split_blocks(docs: DataFrame) -> DataFrame:
                 block, parts, size = block + 1, [], 0
         if parts:
             yield packed()
+        del parts
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "block long, ids array<long>, sizes array<int>, places binary, words binary"
@@ -175,7 +180,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         out = []
         for ids, sizes, places in zip(*(rows[c].to_pylist() for c in ("ids", "sizes", "places")), strict=True):
             places, ends = _from_planes(places), np.cumsum(sizes)
-            for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(ends // WORDS_AT_ONCE)) + 1):
+            for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(ends // JOINED_AT_ONCE)) + 1):
                 own = places[ends[some[0]] - sizes[some[0]] : ends[some[-1]]]
                 n = length[own]
                 last = np.concatenate(([0], np.cumsum(n)))
@@ -183,6 +188,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
                 bounds = 4 * last[np.concatenate(([0], ends[some] - ends[some[0]] + sizes[some[0]]))]
                 texts = pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)]).cast(pa.binary())
                 out.append(pa.RecordBatch.from_arrays([pa.array(ids[some[0] : some[-1] + 1], pa.int64()), texts], ["doc_id", "ids"]))
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(out)
 
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, "doc_id long, ids binary")
