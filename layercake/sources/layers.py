@@ -172,6 +172,29 @@ class LayerStore:
         )
         aligned.write.insertInto(f"{quote(layer)}.{quote(table)}")
 
+    def append_once(self, df: DataFrame, layer: str, table: str, batch: str) -> None:
+        """Add the rows of one batch, however often it is repeated.
+
+        Each batch is a partition of the stored table ``<table>_batches`` and appears
+        there in one catalog operation, so an append that stopped left nothing and a
+        batch that is there already adds nothing. ``table`` is a view of all batches.
+        Columns the new rows lack are padded with NULL; one that the table lacks is an error.
+        """
+        self.check_layer(layer)
+        stored = f"{table}_batches"
+        if self.exists(layer, stored):
+            if self.table(layer, stored).where(F.col("batch") == batch).limit(1).count():
+                return
+            known = self.table(layer, stored).drop("batch").schema
+            if extra := [c for c in df.columns if c not in known.fieldNames()]:
+                raise ValueError(f"columns {extra} are not in {layer}.{table}")
+            df = df.select(*[(F.col(quote(f.name)) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in known])
+        elif self.exists(layer, table):
+            raise ValueError(f"{layer}.{table} was not made of batches")
+        self.replace_partitions(df.withColumn("batch", F.lit(batch)), layer, stored, ["batch"])
+        columns = ", ".join(map(quote, df.columns))
+        self.publish_view(layer, table, f"SELECT {columns} FROM {quote(layer)}.{quote(stored)}", f"batches of {stored}")
+
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str],
                            named: Sequence[str] | None = ()) -> None:
         """Put the rows of ``df`` in the place of the same partitions of a partitioned table.
@@ -196,7 +219,8 @@ class LayerStore:
                            f"LOCATION '{self.table_dir(layer, table)}/data'")
         df.write.partitionBy(*partition_by).parquet(location)
         folder = F.regexp_extract("_metadata.file_path", f"/{run}/(.*)/", 1)
-        written = {r[0] for r in self.spark.read.schema(df.schema).parquet(location).select(folder).distinct().collect()}
+        # File paths come as URIs, in which the escaped values of partition folders are escaped once more.
+        written = {unquote(r[0]) for r in self.spark.read.schema(df.schema).parquet(location).select(folder).distinct().collect()}
         present = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for part in sorted(written & present):
             self.spark.sql(f"ALTER TABLE {name} {_partition(part)} SET LOCATION '{location}/{part}'")

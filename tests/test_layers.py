@@ -34,6 +34,28 @@ def test_append_pads_missing_columns(spark, store):
     assert len(got) == 5 and (4, None) in got and (5, None) in got
 
 
+def test_repeated_batches_are_added_once(spark, store, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    store.append_once(rows, "silver_layer", "t6", "2026-03-02")
+    store.append_once(rows, "silver_layer", "t6", "2026-03-02")
+    more = spark.createDataFrame([(3,)], "k int")
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    sql = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda s, q, *a, **kw: stopped() if " ADD " in q else sql(s, q, *a, **kw))
+    with pytest.raises(RuntimeError):
+        store.append_once(more, "silver_layer", "t6", "it's day two")
+    assert store.table("silver_layer", "t6").count() == 3
+    monkeypatch.undo()
+    for _ in range(2):
+        store.append_once(more, "silver_layer", "t6", "it's day two")
+    assert rows_of(store.table("silver_layer", "t6")) == [(1, "a"), (1, "a"), (2, None), (3, None)]
+    with pytest.raises(ValueError):
+        store.append_once(more.withColumn("x", more["k"]), "silver_layer", "t6", "b")
+
+
 def test_fail_mode_leaves_table(spark, store):
     rows = spark.createDataFrame([(1,)], "k int")
     store.append(rows, "bronze_layer", "t3")
