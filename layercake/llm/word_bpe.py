@@ -51,35 +51,45 @@ def _spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
 
 def _planes(values: np.ndarray) -> bytes:
     """Numbers below 2**32, compressed byte by byte of equal rank."""
-    return zstandard.compress(np.ascontiguousarray(values.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T).tobytes())
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T).data)
 
 
 def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _block(parts: list[pa.RecordBatch]) -> tuple[list[int], list[int], bytes, bytes]:
-    """doc_ids, number of words in each, every word's place in the list of distinct words, and that list, one a line."""
-    ids, sizes, hashes, places, held, known = [], [], [], [], [], 0
+def _block(parts: list[pa.RecordBatch]) -> list[tuple[list[int], list[int], bytes, bytes]]:
+    """Rows of a block's documents: doc_ids, number of words in each, and every word's place among the block's distinct words.
+
+    The first row also has that list of distinct words, one a line.
+    """
+    ids, sizes, hashes, counts, places, held, known = [], [], [], [], [], [], 0
     while parts:
         part = parts.pop(0)
         data, starts = utf8(part.column("text"))
         first, last = word_borders(data, starts)
-        own, at, place = np.unique(word_hashes(data, first, last), return_index=True, return_inverse=True)
+        own, at, place, n = np.unique(word_hashes(data, first, last), return_index=True, return_inverse=True, return_counts=True)
         ids += part.column("doc_id").to_pylist()
-        sizes.append(np.diff(np.searchsorted(first, starts)))
+        sizes += np.diff(np.searchsorted(first, starts)).tolist()
         hashes.append(own)
+        counts.append(n)
         places.append((place + known).astype(np.uint32))
         held.append(_spans(data, first[at], last[at]))
         known += len(own)
     _, at, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    places = place.astype(np.uint32)[np.concatenate(places)]
     # Common words come first, so that their places are small numbers.
-    order = np.argsort(-np.bincount(places, minlength=len(at)), kind="stable")
+    order = np.argsort(-np.bincount(place, np.concatenate(counts), len(at)), kind="stable")
     rank = np.empty(len(at), np.uint32)
     rank[order] = np.arange(len(at))
-    words = pa.chunked_array(held).take(pa.array(at[order])).to_pylist()
-    return ids, np.concatenate(sizes).tolist(), _planes(rank[places]), zstandard.compress(b"\n".join(words))
+    rank = rank[place]
+    words = pa.chunked_array(held).take(pa.array(at[order])).combine_chunks().cast(pa.binary())
+    listed = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), b"\n")[0].as_py()
+    places, ends = np.concatenate([rank[p] for p in places]), np.cumsum(sizes)
+    cuts = [0, *(1 + np.flatnonzero(np.diff(ends // JOINED_AT_ONCE))).tolist(), len(ids)]
+    ends, rows = np.append(0, ends), []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        rows.append((ids[a:b], sizes[a:b], _planes(places[ends[a] : ends[b]]), b"" if a else zstandard.compress(listed)))
+    return rows
 
 
 def split_blocks(docs: DataFrame) -> DataFrame:
@@ -90,7 +100,8 @@ def split_blocks(docs: DataFrame) -> DataFrame:
 
         def packed() -> pa.RecordBatch:
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip((block, *_block(parts)), kinds, strict=True)], ["block", "ids", "sizes", "places", "words"])
+            rows = [(block, *row) for row in _block(parts)]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["block", "ids", "sizes", "places", "words"])
 
         for part in (part for batch in batches for part in chunks(batch)):
             parts.append(part)
@@ -113,8 +124,9 @@ def distinct_words(blocks: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.greater(pc.binary_length(batch.column("words")), 0))
             for block, words in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
-                listed = pa.array([w for w in zstandard.decompress(words.as_py()).split(b"\n") if w], pa.binary()).cast(pa.string())
+                listed = pc.split_pattern(pa.array([zstandard.decompress(words.as_py())], pa.binary()).cast(pa.string()), "\n").flatten()
                 for start in range(0, len(listed), WORDS_AT_ONCE):
                     own = listed[start : start + WORDS_AT_ONCE]
                     yield pa.RecordBatch.from_arrays([own, pa.array(np.full(len(own), block)), pa.array(np.arange(start, start + len(own), dtype=np.int32))], ["word", "block", "at"])
@@ -178,16 +190,14 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         begin, length = np.zeros((2, len(at)), np.int64)
         begin[at], length[at] = np.cumsum(size, dtype=np.int64) - size, size
         out = []
-        for ids, sizes, places in zip(*(rows[c].to_pylist() for c in ("ids", "sizes", "places")), strict=True):
-            places, ends = _from_planes(places), np.cumsum(sizes)
-            for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(ends // JOINED_AT_ONCE)) + 1):
-                own = places[ends[some[0]] - sizes[some[0]] : ends[some[-1]]]
-                n = length[own]
-                last = np.concatenate(([0], np.cumsum(n)))
-                tokens = held[np.arange(last[-1]) + np.repeat(begin[own] - last[:-1], n)]
-                bounds = 4 * last[np.concatenate(([0], ends[some] - ends[some[0]] + sizes[some[0]]))]
-                texts = pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)]).cast(pa.binary())
-                out.append(pa.RecordBatch.from_arrays([pa.array(ids[some[0] : some[-1] + 1], pa.int64()), texts], ["doc_id", "ids"]))
+        for ids, sizes, places in zip(*(rows[c] for c in ("ids", "sizes", "places")), strict=True):
+            own = _from_planes(places.as_py())
+            n = length[own]
+            last = np.append(0, np.cumsum(n))
+            tokens = held[np.arange(last[-1]) + np.repeat(begin[own] - last[:-1], n)]
+            bounds = 4 * last[np.append(0, np.cumsum(sizes.values.to_numpy(), dtype=np.int64))]
+            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
+            out.append(pa.RecordBatch.from_arrays([ids.values, texts.cast(pa.binary())], ["doc_id", "ids"]))
         pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(out)
 
