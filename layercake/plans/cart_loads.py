@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions import join_names
@@ -189,6 +189,29 @@ class CartDays:
         total = {c: F.sum(c).alias(c) for c in ("rest", "quantity", "members")}
         return rows.groupBy("summary", *GROUPS).agg(F.sum("exact").cast("decimal(38,10)").alias("exact"), *total.values())
 
+    def country_history(self) -> DataFrame:
+        """What sales_by_country held after each loaded day: load_date, country, total_sales, total_quantity, total_orders.
+
+        A country has a row for every day from its first counted sale on. A line
+        counts from the day on which it has landed and its customer is known.
+        """
+        last, since = self.committed()
+        days = [r["load_date"] for r in self.ledger().select("load_date").collect()]
+        lines = entering(self._rows("silver_layer", "lines", since, last).where("NOT open"), "sales_by_country")
+        exact, rest = exact_parts("product_total")
+        sums = lines.groupBy("country", "settled_on").agg(F.sum(exact).alias("exact"), F.sum(rest).alias("rest"), F.sum("product_quantity").alias("quantity"))
+        carts = lines.groupBy("country", "cart_id").agg(F.min("settled_on").alias("settled_on")).groupBy("country", "settled_on").agg(F.count("*").alias("carts"))
+        # One row for each day from the first on; a country has as many as there are days.
+        later = F.explode(F.filter(F.array(*map(F.lit, days)), lambda day: day >= F.col("first")))
+        every = sums.groupBy("country").agg(F.min("settled_on").alias("first")).select("country", later.alias("settled_on"))
+        changes = every.join(sums, ["country", "settled_on"], "left").join(carts, ["country", "settled_on"], "left")
+        so_far = lambda c: F.sum(c).over(Window.partitionBy("country").orderBy("settled_on"))
+        return changes.select(
+            F.col("settled_on").alias("load_date"), "country",
+            (F.coalesce(so_far("exact").cast("double"), F.lit(0.0)) + F.coalesce(so_far("rest"), F.lit(0.0))).alias("total_sales"),
+            F.coalesce(so_far("quantity"), F.lit(0.0)).alias("total_quantity"), so_far("carts").alias("total_orders"),
+        )
+
     # -- what readers see ---------------------------------------------------
     def _show(self) -> None:
         """Have the silver and gold tables show the committed runs."""
@@ -213,3 +236,16 @@ def cart_incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFram
     last = users.select(F.max("fetched_at").alias("t")).union(carts.select(F.max("landed_at"))).agg(F.max("t").cast("date")).first()[0]
     days.load(users.where(F.col("fetched_at").cast("date") < F.lit(last)), carts.where(F.col("landed_at").cast("date") < F.lit(last)))
     return days.load(users, carts)
+
+
+def sales_by_country_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write gold_layer.sales_by_country_history, a partition for each day, and return it.
+
+    Writing a day again puts its rows in the place of the earlier ones.
+    """
+    store = LayerStore(spark)
+    days = CartDays(store, f"cart_{uuid.uuid4().hex[:12]}")
+    days.load(read_users(spark, data_dir), read_carts(spark, data_dir))
+    history = days.country_history()
+    store.replace_partitions(history, "gold_layer", "sales_by_country_history", ["load_date"], None)
+    return store.table("gold_layer", "sales_by_country_history").select(*history.columns)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions import coerce_text_number
@@ -56,24 +58,21 @@ def survey_outcomes(bronze: DataFrame) -> DataFrame:
 def data_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of rows per feed and outcome; rows that are not 'ok' are written to two quarantine tables.
 
-    ``bronze_layer.cart_line_quarantine`` and ``bronze_layer.survey_quarantine`` hold each
-    rejected row with its outcome; ``copies`` says how many equal rows it stands for.
+    ``bronze_layer.cart_line_quarantine`` and ``bronze_layer.survey_quarantine`` hold every
+    rejected row with its outcome. The rows that pass are counted while these are written.
     """
     store = LayerStore(spark)
-    carts, survey = read_carts(spark, data_dir), survey_data(read_survey(spark, data_dir))
     found = {
-        "carts": ("cart_line_quarantine", cart_line_outcomes(read_users(spark, data_dir), carts),
-                  carts.agg(F.sum(F.greatest(F.size("products"), F.lit(0))).alias("row_count"))),
-        "survey": ("survey_quarantine", survey_outcomes(survey), survey.agg(F.count(F.lit(1)).alias("row_count"))),
+        "carts": ("cart_line_quarantine", cart_line_outcomes(read_users(spark, data_dir), read_carts(spark, data_dir))),
+        "survey": ("survey_quarantine", survey_outcomes(survey_data(read_survey(spark, data_dir)))),
     }
-    counts = None
-    for feed, (table, rows, total) in found.items():
-        store.replace(rows.where("outcome != 'ok'"), "bronze_layer", table)
-        rejected = store.table("bronze_layer", table).groupBy("outcome").agg(F.sum("copies").alias("row_count"))
-        # What is not set aside reaches gold, so the rows need not be classified a second time.
-        passed = total.select(F.lit("ok").alias("outcome"), "row_count").unionByName(
-            rejected.select(F.lit("ok").alias("outcome"), (-F.col("row_count")).alias("row_count")))
-        passed = passed.groupBy("outcome").agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
-        own = rejected.unionByName(passed).select(F.lit(feed).alias("feed"), "outcome", "row_count")
-        counts = own if counts is None else counts.unionByName(own)
-    return counts
+    passed, counts = [], None
+    for feed, (table, rows) in found.items():
+        ok = Observation(f"ok_{feed}_{uuid.uuid4().hex}")
+        rows = rows.observe(ok, F.sum(F.when(F.col("outcome") == "ok", F.col("copies"))).alias("rows"))
+        every = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+        store.replace(rows.where("outcome != 'ok'").withColumn("_copy", every).drop("copies", "_copy"), "bronze_layer", table)
+        passed.append((feed, "ok", ok.get["rows"] or 0))
+        rejected = store.table("bronze_layer", table).groupBy(F.lit(feed).alias("feed"), "outcome").agg(F.count("*").alias("row_count"))
+        counts = rejected if counts is None else counts.unionByName(rejected)
+    return counts.unionByName(spark.createDataFrame(passed, "feed string, outcome string, row_count long").where("row_count > 0"))

@@ -231,14 +231,15 @@ def survey_refresh_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return SurveyJob(store, responses, run_id=first.run_id).run()
 
 
-# The gold stage's read of silver, as SQL text over the layer tables.
-GOLD_INPUT_SQL = (
-    "SELECT industry, country, gender, education_level, annual_salary "
-    "FROM silver_layer.survey_data_transformed"
-)
+# Answers of each day by industry, as SQL text over the layer tables.
+ANSWERS_BY_DAY_SQL = """
+SELECT survey_date, industry, count(*) AS answers, count(annual_salary) AS with_salary
+FROM silver_layer.survey_data_transformed
+GROUP BY survey_date, industry
+"""
 
 
 def sql_query_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land bronze and silver survey tables, then read them back with SQL text."""
+    """Land bronze and silver survey tables, then count answers by day and industry with SQL text."""
     SurveyJob(LayerStore(spark), read_survey(spark, data_dir)).run(["1", "2"])
-    return sql_query_source(spark, GOLD_INPUT_SQL)
+    return sql_query_source(spark, ANSWERS_BY_DAY_SQL)

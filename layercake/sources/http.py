@@ -9,6 +9,7 @@ that parsing can be rerun without fetching again.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -38,7 +39,7 @@ def get_json(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
             return status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (http.client.HTTPException, OSError):  # no answer, or one cut short
         return None, None
 
 

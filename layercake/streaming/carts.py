@@ -122,7 +122,9 @@ def emit_windows(changed: DataFrame, batch_id: int, sink: str) -> None:
     Only those days are read again. A replayed micro-batch writes the same windows once more into its own folder.
     """
     spark = changed.sparkSession
-    changed.withColumn("day", F.date_format(wall_clock(F.col("_start")), "yyyy-MM-dd")).write.mode("overwrite").partitionBy("day").parquet(f"{sink}/carts/batch_id={batch_id}")
+    dated = changed.withColumn("day", F.date_format(wall_clock(F.col("_start")), "yyyy-MM-dd"))
+    # A day's rows go to few files, as many as they fill.
+    dated.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{sink}/carts/batch_id={batch_id}")
     stored = spark.read.schema(CART_DAYS).parquet(f"{sink}/carts").where(F.col("batch_id") <= batch_id)
     days = [r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
     write_batch(daily_revenue_windows(stored.where(F.col("day").isin(days))), f"{sink}/windows", batch_id)

@@ -61,6 +61,10 @@ def test_customer_after_their_cart(spark, days):
     shown = {r["country"]: (r["total_sales"], r["total_orders"]) for r in days.store.table("gold_layer", "sales_by_country").collect()}
     assert shown == {"United States": (20.0, 1), "Canada": (40.0, 2)}
 
+    us, canada = "United States", "Canada"
+    assert rows_of(days.country_history()) == sorted([
+        *((date(2026, 3, d), us, 20.0, 2.0, 1) for d in (2, 3, 4, 5)), (date(2026, 3, 4), canada, 10.0, 1.0, 1), (date(2026, 3, 5), canada, 40.0, 4.0, 2)], key=repr)
+
     before = days.committed()
     assert rows_of(days.load(users, carts)) == expected and days.committed() == before
     at_once = CartDays(days.store, f"{days.name}_at_once")
@@ -120,5 +124,7 @@ def test_loads_of_the_feeds_equal_a_rebuild(spark, days, sf001):
     for until in ("2026-04-15", "2027-01-01"):
         ledger = days.load(users.where(F.col("fetched_at") < until), carts.where(F.col("landed_at") < until))
     assert_equals_rebuild(days, users, carts)
+    history = days.country_history().where(F.col("load_date") == ledger.agg(F.max("load_date")).first()[0])
+    assert_same_rows(rows_of(history.drop("load_date")), rows_of(days.store.table("gold_layer", "sales_by_country")))
     found = [r["load_date"] for r in ledger.collect()]
     assert len(found) == len(set(found)) > 90
