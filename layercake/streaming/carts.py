@@ -88,7 +88,7 @@ def cart_feed_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # -- daily revenue ------------------------------------------------------------
-CART_DAYS = "_start timestamp, cart_id long, revenue double, batch_id long, day string"
+CART_DAYS = "_start timestamp, cart_id long, revenue double, batch_id long"
 WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, carts long, revenue double, batch_id long"
 
 
@@ -119,15 +119,18 @@ def daily_revenue_windows(updates: DataFrame) -> DataFrame:
 def emit_windows(changed: DataFrame, batch_id: int, sink: str) -> None:
     """Store the (day, cart) pairs that a micro-batch changed, and write the whole windows of their days.
 
-    Only those days are read again. A replayed micro-batch writes the same windows once more into its own folder.
+    Only days from the first of those on are read again. A replayed micro-batch writes the same windows once more into its own folder.
     """
     spark = changed.sparkSession
-    dated = changed.withColumn("day", F.date_format(wall_clock(F.col("_start")), "yyyy-MM-dd"))
-    # A day's rows go to few files, as many as they fill.
-    dated.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{sink}/carts/batch_id={batch_id}")
+    changed.sortWithinPartitions("_start").write.mode("overwrite").parquet(f"{sink}/carts/batch_id={batch_id}")
     stored = spark.read.schema(CART_DAYS).parquet(f"{sink}/carts").where(F.col("batch_id") <= batch_id)
-    days = [r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
-    write_batch(daily_revenue_windows(stored.where(F.col("day").isin(days))), f"{sink}/windows", batch_id)
+    days = stored.where(F.col("batch_id") == batch_id).select("_start").distinct()
+    first = days.agg(F.min(F.unix_micros("_start"))).first()[0]
+    if first is None and batch_id > 0:
+        return
+    # The files hold rows in order of their days, so earlier ones are skipped.
+    since = F.timestamp_micros(F.lit(first or 0).cast("long"))
+    write_batch(daily_revenue_windows(stored.where(F.col("_start") >= since).join(days, "_start", "left_semi")), f"{sink}/windows", batch_id)
 
 
 def latest_windows(spark: SparkSession, sink: str) -> DataFrame:
