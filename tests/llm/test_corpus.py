@@ -204,6 +204,35 @@ def test_personal_data_and_masks(spark, docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_pattern_spans_equal_plain_expressions(spark):
+    """Random texts of the characters that matter, each kind found by one expression and filtered without retries."""
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def right(kind: str, value: str) -> bool:
+        digits = [int(d) for d in value if d.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            doubled = [d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits))]
+            return 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
+
+    rng = random.Random(12)
+    alphabets = ["01259. ", "0123456789 -", "+()0123456789 .-", "ab1@.-_%é ", "a@.0123 -+", "0. "]
+    texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(1, 120))) for _ in range(3000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r[0]: r[1] for r in frame.select("doc_id", personal_data.span_texts(personal_data.pattern_spans(F.col("text")))).collect()}
+    kinds, seen = list(plain), Counter()
+    for k, text in enumerate(texts):
+        own = sorted((m.start(), kinds.index(kind), m.end()) for kind in kinds for m in re.finditer(plain[kind], text) if right(kind, m[0]))
+        seen.update(kind for _, kind, _ in own)
+        assert found[k] == ",".join(f"{kinds[kind]}:{start}:{end}" for start, kind, end in own), text
+    assert len(seen) == 4 and min(seen.values()) > 20
+
+
 def test_addresses_with_parts_of_zero(spark):
     text = "10.0.0.1 0.0.0.0 127.0.0.1 192.168.0.1 010.000.0.0255 10.0.0.256 0.0.0.0300"
     found = spark.createDataFrame([(text,)], "text string").select(personal_data.span_texts(personal_data.pattern_spans(F.col("text")))).first()[0]
