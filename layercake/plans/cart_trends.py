@@ -87,3 +87,41 @@ def cart_abandonment_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_demand_forecast(read_carts(spark, data_dir))
+
+
+def revenue_change_by_country(users: DataFrame, carts: DataFrame) -> DataFrame:
+    """Revenue of each country and month against the month before, split by new, lost and staying customers.
+
+    A line counts in the month in which its cart was first pulled; totals that are not
+    finite are left out. Every country has a row for each month after the first of all.
+    """
+    pulled = carts.groupBy("userId", F.col("id").alias("cart_id")).agg(F.trunc(F.min("fetched_at"), "month").alias("month"))
+    lines = gold_input(enriched_from_feeds(users, carts)).where("country IS NOT NULL AND abs(product_total) < double('inf')")
+    bought = lines.join(pulled, ["userId", "cart_id"]).groupBy("country", "userId", "month").agg(agg_exact_sum("product_total").alias("amount"))
+
+    # Each month's amount is also what the next month is compared with.
+    next_month = F.add_months("month", 1)
+    none = F.lit(None).cast("double")
+    both = F.array(
+        F.struct("month", F.col("amount").alias("now"), none.alias("before")),
+        F.struct(next_month.alias("month"), none.alias("now"), F.col("amount").alias("before")),
+    )
+    pairs = bought.select("country", "userId", F.inline(both)).groupBy("country", "userId", "month").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    parts = pairs.select(
+        "country", "month", "now", "before", F.when(F.col("before").isNull(), F.col("now")).alias("new"),
+        F.when(F.col("now").isNull(), -F.col("before")).alias("lost"), (F.col("now") - F.col("before")).alias("stayed"),
+    )
+    named = {"before": "previous_revenue", "now": "revenue", "new": "from_new", "lost": "from_lost", "stayed": "from_stayed"}
+    sums = parts.groupBy("country", "month").agg(*(F.sum(c).alias(name) for c, name in named.items()))
+
+    span = bought.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    if span["first"] is None or span["first"] == span["last"]:
+        return sums.where("false")
+    months = F.sequence(F.add_months(F.lit(span["first"]), 1), F.lit(span["last"]), F.expr("INTERVAL 1 MONTH"))
+    every = bought.select("country").distinct().select("country", F.explode(months).alias("month"))
+    amounts = (F.round(F.coalesce(name, F.lit(0.0)), 2).alias(name) for name in named.values())
+    return every.join(sums, ["country", "month"], "left").select("country", "month", *amounts)
+
+
+def revenue_change_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_change_by_country(read_users(spark, data_dir), read_carts(spark, data_dir))

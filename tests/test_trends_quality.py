@@ -81,6 +81,15 @@ def test_line_outcomes(spark, users):
     assert dict(rows_of(found)) == {"ok": 1, "repeated": 2, "no_total": 1, "no_owner": 4, "unknown_owner": 1, "no_country": 1, "no_product_name": 2}
 
 
+def test_revenue_changes(spark, users):
+    """Made-up carts: user 1 stays from March to April, user 2 leaves and comes back in May."""
+    rows = [cart(1, 1, at(3, 1), (7, "1", "10")), cart(1, 1, at(4, 9), (7, "1", "10")), cart(2, 2, at(3, 2), (7, "1", "5")), cart(3, 1, at(4, 3), (7, "1", "4")),
+            cart(4, 2, at(4, 3), (7, "1", "inf")), cart(5, 2, at(5, 3), (7, "1", "7")), cart(6, 3, at(6, 3), (7, "1", "9"))]
+    found = cart_trends.revenue_change_by_country(users, spark.createDataFrame(rows, CART))
+    assert rows_of(found.drop("country")) == [(date(2026, 4, 1), 15.0, 4.0, 0.0, -5.0, -6.0), (date(2026, 5, 1), 4.0, 7.0, 7.0, -4.0, 0.0)]
+    assert cart_trends.revenue_change_by_country(users, spark.createDataFrame(rows[:1], CART)).count() == 0
+
+
 def test_quality_counts_add_up(spark, sf0001):
     found = {(r.feed, r.outcome): r.row_count for r in quality.data_quality_checks_job(spark, sf0001).collect()}
     users, carts, survey = read_users(spark, sf0001), read_carts(spark, sf0001), read_survey(spark, sf0001)
