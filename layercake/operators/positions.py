@@ -1,109 +1,76 @@
 """Positions of rows inside ordered groups, without one task per group.
 
 A window partitioned by a hot key (one industry, one customer, or no key at
-all) puts that whole group in one task. Here the rows are instead sorted
-globally with range partitioning, which splits a hot group over many tasks,
-and written once to the checkpoint folder together with each row's sorted
-partition and index. A row's global index is its partition's offset (from a
-table with one row per partition) plus its index inside the partition. Group starts and sizes come
-from partial aggregates, so no step holds a whole group.
+all) puts that whole group in one task. Here equal values are counted first, so
+one repeated value is one row however often it occurs. The different values
+then fall into ranges by magnitude: a window over a group sees only its
+ranges, at most some thousands per power of two, and a window over a range only the
+values in it. Nothing is sorted as a whole, written or numbered by row.
+
+Values are ordered as Spark orders them, NULL lowest; a NULL group is a group.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake.operators.reshape import quote
-from layercake.session import checkpoint_dir
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+RANGES = 4096  # ranges of values for each factor of e in magnitude
 
 
-def _c(x: Column | str) -> Column:
-    return F.col(quote(x)) if isinstance(x, str) else x
+def _range_of(value: Column) -> Column:
+    """A whole number that never falls as the number ``value`` rises; infinity and NaN share the last one."""
+    x = value.cast("double")
+    step = F.floor(F.least(F.log1p(F.abs(x)), F.lit(1000.0)) * RANGES)
+    return F.when(x < 0, -step).when(x.isNotNull(), step)
 
 
-def global_index(
-    df: DataFrame, order: Sequence[Column | str], name: str = "_g", total: str | None = None
-) -> DataFrame:
-    """Add the 0-based position of each row in the total order ``order``.
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on columns of the same names, NULL equal to NULL."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(quote(k)).eqNullSafe(F.col(quote(f"_right_{k}")))
+    return left.join(renamed, same).drop(*[f"_right_{k}" for k in keys])
 
-    Ties in ``order`` get distinct, consecutive positions in no promised order
-    (by input position), so equal keys never pile up in one task.
-    With ``total`` the number of rows is added under that name.
-    """
-    spark = df.sparkSession
-    # The input id as a last sort key lets range partitioning split rows whose
-    # keys are all equal (one hot group with one repeated value) over tasks.
-    keyed = df.withColumn("_tb", F.monotonically_increasing_id())
-    sorted_ = keyed.orderBy(*[_c(o) for o in order], "_tb").drop("_tb").withColumn(
-        "_mid", F.monotonically_increasing_id())
-    # Each row keeps its sorted partition and index as data, and the rows are
-    # written once to the shared checkpoint folder: lineage is cut in a single
-    # pass, and reading back does not depend on how the files are split.
-    placed = sorted_.withColumns({
-        "_part": F.shiftright(F.col("_mid"), _ROW_BITS),
-        "_local": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
-    }).drop("_mid")
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/positions-{uuid.uuid4().hex}"
-    placed.write.parquet(folder)
-    frozen = spark.read.parquet(folder)
-    # One row per partition: a table whose size is bounded by the partition count.
-    sizes = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
-    ).fillna(0, subset=["_off"])
-    out = frozen.join(F.broadcast(offsets), "_part")
-    out = out.withColumn(name, F.col("_off") + F.col("_local"))
-    if total is not None:
-        out = out.withColumn(total, F.col("_total"))
-    return out.drop("_part", "_local", "_off", "_total")
-
-
-def positions_within(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    position: str = "pos",
-    size: str = "group_rows",
-    tie_keys: Sequence[str] | None = None,
-    tie_start: str | None = None,
-) -> DataFrame:
-    """Add ``position`` (0-based, within each group under ``order``) and ``size``.
 
-    With ``tie_keys`` (columns whose equal values tie) also add ``tie_start``:
-    the position of the first row of the tie, i.e. the number of rows of the
-    group that sort strictly before it.
+def value_positions(df: DataFrame, groups: Sequence[str], value: str, descending: bool = False) -> DataFrame:
+    """One row per group and different number in ``value``: how often it occurs and where it stands.
+
+    ``copies`` is the number of rows with the value, ``before`` the number of rows
+    of the group that sort strictly before it, and ``group_rows`` that of all its rows.
     """
-    groups = list(groups)
-    indexed = global_index(df, [*groups, *order])
-    starts = indexed.groupBy(*[quote(g) for g in groups]).agg(
-        F.min("_g").alias("_start"), F.count(F.lit(1)).alias(size)
-    )
-    out = indexed.join(starts, groups).withColumn(position, F.col("_g") - F.col("_start"))
-    if tie_keys is not None:
-        keys = [*groups, *tie_keys]
-        ties = indexed.groupBy(*[quote(k) for k in keys]).agg(F.min("_g").alias("_tie"))
-        out = out.join(ties, keys).withColumn(tie_start, F.col("_tie") - F.col("_start")).drop("_tie")
-    return out.drop("_g", "_start")
+    keys = [quote(g) for g in groups]
+    order = lambda c: F.col(c).desc() if descending else F.col(c).asc()
+    counted = df.groupBy(*keys, quote(value)).agg(F.count(F.lit(1)).alias("copies")).withColumn("_range", _range_of(F.col(quote(value))))
+    earlier = (Window.unboundedPreceding, -1)
+    ranges = counted.groupBy(*keys, "_range").agg(F.sum("copies").alias("_rows")).select(
+        *keys, "_range", F.sum("_rows").over(Window.partitionBy(*keys).orderBy(order("_range")).rowsBetween(*earlier)).alias("_lower"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("group_rows"))
+    inside = F.sum("copies").over(Window.partitionBy(*keys, "_range").orderBy(order(quote(value))).rowsBetween(*earlier))
+    placed = _join(counted.withColumn("_inside", inside), ranges, [*groups, "_range"])
+    before = F.coalesce("_lower", F.lit(0)) + F.coalesce("_inside", F.lit(0))
+    return placed.withColumn("before", before).select(*keys, quote(value), "copies", "before", "group_rows")
+
+
+def rows_before(
+    df: DataFrame, groups: Sequence[str], value: str, descending: bool = False, name: str = "before", size: str = "group_rows"
+) -> DataFrame:
+    """Add the number of rows of the same group that sort strictly before each row, and the size of the group."""
+    placed = value_positions(df, groups, value, descending).drop("copies")
+    return _join(df, placed.withColumnsRenamed({"before": name, "group_rows": size}), [*groups, value])
 
 
 def rank_in_groups(
     df: DataFrame, groups: Sequence[str], value: str, descending: bool = True, name: str = "rank"
 ) -> DataFrame:
     """Competition rank of ``value`` within each group: 1 + rows strictly better."""
-    v = F.col(quote(value))
-    ranked = positions_within(
-        df, groups, [v.desc() if descending else v.asc()], position="_pos", size="_size",
-        tie_keys=[value], tie_start="_tie_start",
-    )
-    return ranked.withColumn(name, (F.col("_tie_start") + 1).cast("int")).drop("_pos", "_size", "_tie_start")
+    ranked = rows_before(df, groups, value, descending, name="_before", size="_size")
+    return ranked.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before", "_size")
 
 
 def percentiles_in_groups(
@@ -113,28 +80,15 @@ def percentiles_in_groups(
 
     For n sorted values v[0..n-1] and probability p, h = p * (n - 1) and the
     result is v[floor(h)] + (h - floor(h)) * (v[floor(h)+1] - v[floor(h)]).
-    Only the two rows around each h are kept before the final grouping.
+    NULL values don't count. Only different values and their counts are looked at.
     """
-    groups = list(groups)
-    placed = positions_within(df.where(F.col(quote(value)).isNotNull()), groups, [F.col(quote(value)).asc()])
-    aggs = []
-    cols = {}
-    for name, p in probabilities.items():
-        h = F.lit(p) * (F.col("group_rows") - 1)
-        lo = F.floor(h)
-        frac = h - lo
-        cols[f"_{name}_lo"] = F.when(F.col("pos") == lo, F.col(quote(value)))
-        cols[f"_{name}_hi"] = F.when(F.col("pos") == lo + 1, F.col(quote(value)))
-        cols[f"_{name}_f"] = frac
-    wanted = None
+    v = F.col(quote(value))
+    placed = value_positions(df.where(v.isNotNull()), groups, value)
+    aggs = [F.max("group_rows").alias(count_name)] if count_name else []
     for name, p in probabilities.items():
         h = F.lit(p) * (F.col("group_rows") - 1)
-        cond = (F.col("pos") == F.floor(h)) | (F.col("pos") == F.floor(h) + 1)
-        wanted = cond if wanted is None else wanted | cond
-    near = placed.where(wanted).withColumns(cols)
-    for name in probabilities:
-        lo, hi, f = F.max(f"_{name}_lo"), F.max(f"_{name}_hi"), F.max(f"_{name}_f")
-        aggs.append(F.when((f == 0) | (lo == hi), lo).otherwise(lo + f * (hi - lo)).alias(name))
-    if count_name:
-        aggs.insert(0, F.max("group_rows").alias(count_name))
-    return near.groupBy(*[quote(g) for g in groups]).agg(*aggs)
+        holds = lambda at: (F.col("before") <= at) & (at < F.col("before") + F.col("copies"))
+        lo, hi = F.max(F.when(holds(F.floor(h)), v)), F.max(F.when(holds(F.floor(h) + 1), v))
+        part = F.max(h - F.floor(h))
+        aggs.append(F.when((part == 0) | (lo == hi), lo).otherwise(lo + part * (hi - lo)).alias(name))
+    return placed.groupBy(*[quote(g) for g in groups]).agg(*aggs)

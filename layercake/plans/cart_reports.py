@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions import casefold_spaces, coerce_text_number, email_domain
 from layercake.operators import agg_exact_sum, group_aggregate, preview_rows, rank_within, read_position
-from layercake.operators.positions import global_index, rank_in_groups
+from layercake.operators.positions import rank_in_groups, rows_before
 from layercake.plans.carts import (
     clean_customers,
     customer_details_raw,
@@ -21,6 +21,7 @@ from layercake.plans.carts import (
     enriched_from_feeds,
     gold_input,
 )
+from layercake.session import checkpoint_dir
 from layercake.sources.feeds import read_carts, read_users
 
 
@@ -249,16 +250,22 @@ def top_customers_by_spend(enriched: DataFrame, k: int = 10) -> DataFrame:
 
 
 def customer_spend_deciles(enriched: DataFrame) -> DataFrame:
-    """Spend decile of every customer, 1 for the top tenth; sizes differ by at most one."""
-    summary = customer_sales_summary(enriched)
-    order = [F.col("total_spent").desc(), F.col("userId").asc(), F.col("customer_name").asc(), F.col("country").asc()]
-    indexed = global_index(summary, order, name="_p", total="_n")
+    """Spend decile of every customer, 1 for the top tenth; sizes differ by at most one.
+
+    Customers of equal spend follow each other by id, then by name and country.
+    """
+    checkpoint_dir(enriched.sparkSession)
+    # The summary is read several times below; it is computed and planned once.
+    placed = rows_before(customer_sales_summary(enriched).checkpoint(), [], "total_spent", descending=True, name="_richer", size="_n")
+    placed = rows_before(placed, ["total_spent"], "userId", name="_lower_id", size="_equals")
+    same_id = Window.partitionBy("total_spent", "userId").orderBy("customer_name", "country")
+    place = F.col("_richer") + F.col("_lower_id") + F.row_number().over(same_id) - 1
     q, r = F.floor(F.col("_n") / 10), F.col("_n") % 10
     big = r * (q + 1)
     decile = F.when(F.col("_p") < big, F.floor(F.col("_p") / (q + 1)) + 1).otherwise(
         r + F.floor(F.try_divide(F.col("_p") - big, q)) + 1
     )
-    return indexed.select(
+    return placed.withColumn("_p", place).select(
         "userId", "customer_name", "country", "total_spent", decile.cast("int").alias("decile")
     )
 
@@ -268,7 +275,8 @@ def cart_rank_within_customer(enriched: DataFrame) -> DataFrame:
     values = gold_input(enriched).where(F.col("userId").isNotNull()).groupBy("userId", "cart_id").agg(
         agg_exact_sum("product_total").alias("cart_value")
     )
-    return rank_in_groups(values, ["userId"], "cart_value").select("userId", "cart_id", "cart_value", "rank")
+    checkpoint_dir(enriched.sparkSession)
+    return rank_in_groups(values.checkpoint(), ["userId"], "cart_value").select("userId", "cart_id", "cart_value", "rank")
 
 
 def sales_rollup_country_state(enriched: DataFrame) -> DataFrame:

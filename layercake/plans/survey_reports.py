@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions import coerce_text_number, to_day
 from layercake.operators import group_aggregate
-from layercake.operators.positions import percentiles_in_groups, positions_within
+from layercake.operators.positions import percentiles_in_groups, rows_before
 from layercake.plans.survey import SILVER_SOURCES, salaried, survey_data, survey_data_transformed
 from layercake.sources.feeds import read_survey
 
@@ -53,7 +53,7 @@ def salary_percentiles_by_country(silver: DataFrame) -> DataFrame:
 def salary_rank_in_industry(silver: DataFrame) -> DataFrame:
     """Share of the industry's salaried rows with a strictly smaller salary."""
     rows = salaried(silver).where(F.col("industry").isNotNull()).select("industry", "salary")
-    placed = positions_within(rows, ["industry"], [F.col("salary").asc()], tie_keys=["salary"], tie_start="below")
+    placed = rows_before(rows, ["industry"], "salary", name="below")
     pct = F.when(F.col("group_rows") == 1, F.lit(0.0)).otherwise(F.col("below") / (F.col("group_rows") - 1))
     return placed.select("industry", "salary", pct.alias("pct_rank"))
 

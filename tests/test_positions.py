@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from layercake.operators.positions import percentiles_in_groups, rank_in_groups
+from layercake.operators.positions import _range_of, percentiles_in_groups, rank_in_groups, rows_before, value_positions
 from tests.helpers import assert_same_rows
 
 
@@ -42,21 +44,21 @@ def test_percentiles_match_numpy(spark):
     assert_same_rows([tuple(r) for r in got], expected)
 
 
-def test_one_repeated_value_spreads_over_partitions(spark):
-    from pyspark.sql import functions as F
-
-    from layercake.operators.positions import global_index
-
-    # a third of the rows share one group and one value
-    rows = [("hot", 1.0)] * 3000 + [("g%d" % (i % 50), float(i)) for i in range(6000)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
-    # small test data would otherwise be merged into one partition by adaptive execution
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        indexed = global_index(df, ["g", "v"])
-        sizes = [r.n for r in indexed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(sizes) < 3000
-    ranked = rank_in_groups(df, ["g"], "v").where(F.col("g") == "hot")
-    assert {r.rank for r in ranked.collect()} == {1}
+def test_positions_of_odd_values(spark):
+    """NULL, zeros of both signs, infinities, NaN and neighbours far out, in both directions and with a NULL group."""
+    order = [None, -math.inf, -1e300, -2.5, -1e-9, 0.0, 1e-9, 1.0, math.nextafter(1.0, 2), 2.0**53, 1e300, math.inf, math.nan]
+    values = [(k, v) for k, v in enumerate(order) for _ in range(1 + k % 3)] + [(5, -0.0)]
+    df = spark.createDataFrame([(g, k, v) for g in ("a", None) for k, v in values], "g string, k int, v double").repartition(5)
+    for descending in (False, True):
+        found = rows_before(df, ["g"], "v", descending).collect()
+        assert len(found) == 2 * len(values) and {r.group_rows for r in found} == {len(values)}
+        assert all(r.before == sum(j > r.k if descending else j < r.k for j, _ in values) for r in found)
+    assert rows_before(df.limit(0), ["g"], "v").count() == 0
+
+
+def test_windows_see_ranges_and_different_values_only(spark):
+    """A third of the rows share one value; the others are amounts to the cent in one group."""
+    rows = spark.range(90000).selectExpr("if(id % 3 = 0, 1.0D, id / 100D) AS v")
+    ranges = rows.distinct().groupBy(_range_of(F.col("v"))).count()
+    assert ranges.count() < 30000 and ranges.agg(F.max("count")).first()[0] < 50
+    assert value_positions(rows, [], "v").agg(F.sum("copies"), F.max("before")).first() == (90000, 89999)
