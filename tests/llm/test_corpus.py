@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,7 @@ from layercake.llm import (
     similarity_join,
     toxicity,
 )
+from layercake.llm.text import mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string, score string"
 
@@ -120,6 +122,33 @@ def test_tiles_mark_each_word_once():
     assert decontamination.tiles({0: [0], 3: [0]}, 3) == [(0, 0, 3)]
 
 
+def plain_tiles(item: str, text: str, least: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling on the words themselves: the longest match of unmarked words, the first of equals."""
+    free_item, free_text, found = [True] * len(item), [True] * len(text), []
+    while True:
+        best = (0, 0, 0)
+        for i, t in itertools.product(range(len(item)), range(len(text))):
+            n = 0
+            while i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n] and free_item[i + n] and free_text[t + n]:
+                n += 1
+            best = max(best, (n, -i, -t))
+        n, i, t = best[0], -best[1], -best[2]
+        if n < least:
+            return found
+        found.append((i, t, n))
+        free_item[i : i + n] = free_text[t : t + n] = [False] * n
+
+
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_tiles_equal_plain_tiling(width):
+    """Letters stand for words; few different ones, so that most matches overlap others."""
+    rng = random.Random(width)
+    for _ in range(150):
+        item, text = ("".join(rng.choices("abc"[: rng.randint(1, 3)], k=rng.randint(0, 14))) for _ in range(2))
+        seeds = {i: [t for t in range(len(text) - width + 1) if text[t : t + width] == item[i : i + width]] for i in range(len(item) - width + 1)}
+        assert decontamination.tiles(seeds, width) == plain_tiles(item, text, width)
+
+
 def test_pieces_round_trip_and_pack_without_gaps(docs, rows, nothing):
     from tokenizers import Tokenizer
 
@@ -190,6 +219,13 @@ def test_shards_are_even_and_gapless(spark, docs, nothing):
     assert shards.shard_documents(nothing).count() == 0
 
 
+def test_shards_measure_whole_texts(docs, rows):
+    placed = shards.shard_documents(docs, 4).collect()
+    expected = Counter((r[0], len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode())) for r in rows)
+    assert Counter((r.doc_id, r["size"], r.text_crc32) for r in placed) == expected
+    assert {r.shard for r in placed} <= set(range(4))
+
+
 def test_personal_data_and_masks(spark, docs, nothing):
     secret = "0123456789abcdef0123"
     texts = [(1, "é mail a.b@c.example.org, ip 1.2.3.4 and 1.2.3.999"), (2, "card 4111 1111 1111 1111, not 4111 1111 1111 1112; +1 (555) 555-0100"),
@@ -327,6 +363,34 @@ def test_fingerprints_follow_shared_text(spark, docs, nothing):
     assert fingerprints.fingerprint(nothing, ranks).count() == 0
 
 
+def plain_digest(text: str, ranks: np.ndarray) -> bytes:
+    """The digest of one text, window by window."""
+    data, f = text.encode(), fingerprints
+    rank = [int(ranks[level]) for level in f.entropy_levels(np.frombuffer(data, np.uint8))]
+    wins = Counter(min((rank[j], j) for j in range(k, min(k + f.NEIGHBOURS, len(rank)))) for k in range(len(rank)) if rank[k] < f.LEVELS)
+    features = []
+    for place in sorted(j for (_, j), n in wins.items() if n >= f.WINS):
+        h = np.zeros(1, np.uint64)
+        for at in range(place, place + f.WINDOW, 8):
+            h = mix(h + np.uint64(int.from_bytes(data[at : at + 8], "little")))
+        features.append(int(h[0]))
+    features = features or [int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little")]
+    filters = []
+    for n, feature in enumerate(dict.fromkeys(features)):
+        if n % f.FILTER_FEATURES == 0:
+            filters.append([0] * f.FILTER_BITS)
+        for k in range(f.BITS_PER_FEATURE):
+            filters[-1][(feature >> 11 * k) % f.FILTER_BITS] = 1
+    return b"".join(int("".join(map(str, bits)), 2).to_bytes(f.FILTER_BITS // 8, "big") for bits in filters)
+
+
+def test_digests_equal_plain_ones(docs, rows):
+    """Texts side by side in one column don't touch each other's digests."""
+    ranks = fingerprints.rarity_ranks(docs)
+    texts = [r[1] or "" for r in rows if len(r[1] or "") < 20_000] + [sentences(71, 30) + " " + "=" * 90 + sentences(72, 9), "a" * 31, sentences(73, 7)[:32]]
+    assert fingerprints.digests(pa.array(texts), ranks) == [plain_digest(t, ranks) for t in texts]
+
+
 def test_entropy_levels_equal_direct_counts():
     data = np.frombuffer(sentences(70, 60).encode(), np.uint8)
     levels = fingerprints.entropy_levels(data)
