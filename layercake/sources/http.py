@@ -10,12 +10,14 @@ that parsing can be rerun without fetching again.
 from __future__ import annotations
 
 import http.client
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,44 @@ def fetch_pages(urls: DataFrame, fetch: Callable[[str], tuple[int | None, str |
     return urls.select(url_column).mapInPandas(run, RESPONSE_SCHEMA)
 
 
+def landed_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The raw responses in the landing folder ``path``; none if it does not exist yet."""
+    try:
+        return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], RESPONSE_SCHEMA)
+
+
+def open_pages(urls: DataFrame, landed: DataFrame, attempts: int, url_column: str = "request_url") -> DataFrame:
+    """The different URLs that no landed response has answered and that were tried fewer than ``attempts`` times.
+
+    An answer is a body with a status from 200 to 299.
+    """
+    answer = F.col("http_status").between(200, 299) & F.col("body").isNotNull()
+    closed = landed.groupBy("request_url").agg(F.count(F.lit(1)).alias("tries"), F.count_if(answer).alias("answers")).where(
+        (F.col("answers") > 0) | (F.col("tries") >= attempts))
+    return urls.select(F.col(url_column).alias("request_url")).distinct().join(closed, "request_url", "left_anti")
+
+
 def land_pages(urls: DataFrame, path: str, fetch: Callable[[str], tuple[int | None, str | None]] = get_json,
-               url_column: str = "request_url") -> DataFrame:
-    """Fetch every URL and append the raw responses to the Parquet folder ``path``.
+               url_column: str = "request_url", parts: int = 1, attempts: int = 3, pause: float = 1.0) -> DataFrame:
+    """Fetch every URL that has no answer yet and append the raw responses to the Parquet folder ``path``.
 
+    The folder is the record of what was fetched: a run that is started again
+    asks only for pages still open. ``parts`` splits the URLs into appends of their
+    own, so a run that stops loses at most the part it was at. Pages without an answer
+    are asked for again after ``pause`` seconds, up to ``attempts`` times over all runs; each try is a row.
     Parsing then reads the landed copy, so it can be rerun without fetching.
     Returns the landed folder as a DataFrame.
     """
-    fetch_pages(urls, fetch, url_column).write.mode("append").parquet(path)
-    return urls.sparkSession.read.parquet(path)
+    spark = urls.sparkSession
+    part = F.pmod(F.xxhash64("request_url"), F.lit(parts))
+    for attempt in range(attempts):
+        if attempt:
+            if open_pages(urls, landed_pages(spark, path), attempts, url_column).isEmpty():
+                break
+            time.sleep(pause)
+        for k in range(parts):
+            missing = open_pages(urls, landed_pages(spark, path), attempts, url_column)
+            fetch_pages(missing.where(part == k), fetch).write.mode("append").parquet(path)
+    return landed_pages(spark, path)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from layercake.sources.envelopes import cart_envelope_lines, response_quarantine, user_envelope_records
-from layercake.sources.http import fetch_pages, page_urls
+from layercake.sources.http import fetch_pages, land_pages, page_urls
 
 T = datetime(2026, 3, 2, 8, 0)
 SCHEMA = "response_id long, endpoint string, request_url string, http_status int, fetched_at timestamp_ntz, body string"
@@ -75,3 +77,31 @@ def test_json_envelope_records_counts(spark, sf001):
     expected = {r.response_id: r.n for r in usable.select("response_id", F.size("_records").alias("n")).collect()
                 if r.n > 0}
     assert got == expected
+
+
+def test_landing_goes_on_where_it_stopped(spark, tmp_path):
+    """A made-up endpoint notes each request; page 60 never answers, and the first run stops at page 90."""
+    log, path = tmp_path / "requests", str(tmp_path / "landed")
+    urls = page_urls(spark, "https://shop.invalid/users", total=300, limit=30)
+
+    def answer(stops):
+        def fetch(url):
+            skip = url.rsplit("=", 1)[1]
+            if stops and skip == "90":
+                raise RuntimeError("stopped")
+            with open(log, "a") as f:
+                f.write(skip + "\n")
+            return (503, "busy") if skip == "60" else (200, "{}")
+        return fetch
+
+    with pytest.raises(Exception, match="stopped"):
+        land_pages(urls, path, answer(True), parts=5, pause=0)
+    kept = {r.request_url for r in spark.read.parquet(path).where("http_status = 200").collect()}
+    asked = log.read_text().split()
+    landed = land_pages(urls.union(urls), path, answer(False), parts=5, pause=0)
+    later = log.read_text().split()[len(asked):]
+    assert kept and not {u.rsplit("=", 1)[1] for u in kept} & set(later)
+    tries = {r.request_url.rsplit("=", 1)[1]: r["count"] for r in landed.groupBy("request_url").count().collect()}
+    assert tries == {str(k): 3 if k == 60 else 1 for k in range(0, 300, 30)}
+    land_pages(urls, path, answer(False), pause=0)
+    assert len(log.read_text().split()) == len(asked) + len(later)
