@@ -70,6 +70,18 @@ def customer_segments_kmeans(enriched: DataFrame, k: int = 4, seed: int = 7) ->
     return rows.withColumn("segment", _nearest(centers).cast("int"))
 
 
+def _numbers_of(prefs: DataFrame, column: str) -> DataFrame | None:
+    """The ids in ``column`` with a ``number`` each, counted up in their order; None if all ids fit 32 bits themselves.
+
+    ALS takes ids of 32 bits only, the feeds have 64.
+    """
+    low, high = prefs.agg(F.min(column), F.max(column)).first()
+    if low is None or (low >= -(2**31) and high < 2**31):
+        return None
+    ids = prefs.select(column).distinct().orderBy(column).rdd.map(lambda row: row[0]).zipWithIndex()
+    return prefs.sparkSession.createDataFrame(ids, f"{column} long, number int").cache()
+
+
 def product_recommendations(enriched: DataFrame, k: int = 10, rank: int = 16, seed: int = 11) -> DataFrame:
     """Top ``k`` products per customer by implicit-feedback ALS over purchased units.
 
@@ -80,15 +92,22 @@ def product_recommendations(enriched: DataFrame, k: int = 10, rank: int = 16, se
     from pyspark.ml.recommendation import ALS
 
     events = gold_input(enriched).where(F.col("userId").isNotNull() & F.col("product_id").isNotNull())
-    prefs = events.groupBy("userId", "product_id").agg(F.count_distinct("cart_id").cast("float").alias("carts"))
+    prefs = events.groupBy("userId", "product_id").agg(F.count_distinct("cart_id").cast("float").alias("carts")).cache()
+    numbers = {c: ids for c in ("userId", "product_id") if (ids := _numbers_of(prefs, c)) is not None}
+    ratings = prefs
+    for c, ids in numbers.items():
+        ratings = ratings.join(ids, c).drop(c).withColumnRenamed("number", c)
     als = ALS(userCol="userId", itemCol="product_id", ratingCol="carts", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    model = als.fit(prefs)
-    recs = model.recommendForAllUsers(k)
-    return recs.select("userId", F.posexplode("recommendations").alias("pos", "rec")).select(
+    model = als.fit(ratings)
+    prefs.unpersist()
+    recs = model.recommendForAllUsers(k).select("userId", F.posexplode("recommendations").alias("pos", "rec")).select(
         "userId", F.col("rec.product_id").alias("product_id"), F.col("rec.rating").cast("double").alias("score"),
         (F.col("pos") + 1).cast("int").alias("rank"),
     )
+    for c, ids in numbers.items():
+        recs = recs.withColumnRenamed(c, "number").join(ids, "number").drop("number")
+    return recs.select(F.col("userId").cast("long"), F.col("product_id").cast("long"), "score", "rank")
 
 
 SALARY_FEATURES = ["industry", "country", "us_state", "age_range", "total_years_experience",

@@ -125,6 +125,18 @@ def test_recommendations_shape(spark, sf0001):
         assert np.all(ordered[:-1] >= ordered[1:] - 1e-6)
 
 
+def test_recommendations_keep_ids_beyond_32_bits(spark):
+    """Customers and products with 64-bit ids get recommendations under these ids."""
+    far = 10**12
+    rows = [(cart, far + cart % 5, -far * (1 + (cart + i) % 4), 1.0, 1.0, 1.0, 1.0) for cart in range(20) for i in range(2)]
+    lines = spark.createDataFrame(rows, "cart_id long, userId long, product_id long, product_price double, "
+                                        "product_quantity double, product_total double, cart_total double")
+    recs = M.product_recommendations(lines).collect()
+    assert {r.userId for r in recs} == {far + i for i in range(5)}
+    assert {r.product_id for r in recs} == {-far * i for i in range(1, 5)}
+    assert len(recs) == 20 and {r["rank"] for r in recs} == {1, 2, 3, 4}
+
+
 def test_frequent_singles_and_pairs_match_duckdb(carts, sf001):
     import os
 
