@@ -21,6 +21,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Bodies are handed to Spark whenever they add up to so many characters.
+HANDED_ON = 4_000_000
+
 RESPONSE_SCHEMA = "request_url string, http_status int, fetched_at timestamp_ntz, body string"
 
 
@@ -49,15 +52,21 @@ def fetch_pages(urls: DataFrame, fetch: Callable[[str], tuple[int | None, str |
                 url_column: str = "request_url") -> DataFrame:
     """Fetch every URL in ``urls`` on the executors: request_url, http_status, fetched_at, body."""
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["request_url", "http_status", "fetched_at", "body"])
+        return out.astype({"http_status": "Int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, held = [], 0
             for url in batch[url_column]:
                 status, body = fetch(url)
                 out.append((url, status, datetime.now(), body))
-            frame = pd.DataFrame(out, columns=["request_url", "http_status", "fetched_at", "body"])
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+                held += len(body or "")
+                if held >= HANDED_ON:
+                    yield frame(out)
+                    out, held = [], 0
+            yield frame(out)
 
     return urls.select(url_column).mapInPandas(run, RESPONSE_SCHEMA)
 

@@ -105,3 +105,18 @@ def test_landing_goes_on_where_it_stopped(spark, tmp_path):
     assert tries == {str(k): 3 if k == 60 else 1 for k in range(0, 300, 30)}
     land_pages(urls, path, answer(False), pause=0)
     assert len(log.read_text().split()) == len(asked) + len(later)
+
+
+def test_long_bodies_come_in_parts():
+    """Forty bodies of a million characters are handed on a few at a time, not all at once."""
+    from unittest.mock import MagicMock
+
+    import pandas as pd
+
+    urls = MagicMock()
+    urls.select.return_value.mapInPandas = lambda run, schema: run
+    run = fetch_pages(urls, lambda url: (200, url.ljust(1_000_000)))
+    asked = [f"page {k}" for k in range(40)]
+    parts = list(run(iter([pd.DataFrame({"request_url": asked})])))
+    assert max(map(len, parts)) <= 5
+    assert [b.rstrip() for part in parts for b in part["body"]] == asked
