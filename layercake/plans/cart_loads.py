@@ -26,6 +26,7 @@ from layercake.operators import left_join_enrich
 from layercake.operators.aggregate import exact_parts
 from layercake.operators.reshape import quote
 from layercake.plans.carts import CONTACT, SILVER_COLUMNS, carts_record_raw, clean_customers, customer_details_raw, typed_lines
+from layercake.session import partitions_for
 from layercake.sources.feeds import read_carts, read_users
 from layercake.sources.layers import LayerStore
 
@@ -93,15 +94,19 @@ class CartDays:
         """
         users = users.withColumn("day", F.col("fetched_at").cast("date"))
         carts = carts.withColumn("day", F.col("landed_at").cast("date"))
-        # As many rows as the feeds have days.
-        days = {r["day"] for r in users.select("day").union(carts.select("day")).distinct().collect()}
+        # As many rows as the feeds have days, each with its number of users and cart lines.
+        sizes = users.select("day", F.lit(1).alias("n")).union(carts.select("day", F.greatest(F.size("products"), F.lit(1))))
+        days = {r["day"]: r["n"] for r in sizes.groupBy("day").agg(F.sum("n").alias("n")).collect()}
         last, since = self.committed()
-        loaded = {r["load_date"] for r in self.ledger().select("load_date").collect()}
-        new = days - loaded
+        loaded = {r["load_date"]: r["new_lines"] for r in self.ledger().collect()}
+        new = days.keys() - loaded.keys()
         if new:
             if loaded and min(new) < max(loaded):
-                new, since = days, last + 1
-            self._run(last + 1, since, users.where(F.col("day").isin(new)), carts.where(F.col("day").isin(new)), sorted(new))
+                new, since = days.keys(), last + 1
+            fresh = F.col("day").isin(*new)
+            # New lines are compared with those of earlier runs.
+            with partitions_for(self.store.spark, sum(days[d] for d in new) + sum(loaded.values())):
+                self._run(last + 1, since, users.where(fresh), carts.where(fresh), sorted(new))
         if loaded or new:
             self._show()
         return self.ledger()

@@ -128,3 +128,19 @@ def test_loads_of_the_feeds_equal_a_rebuild(spark, days, sf001):
     assert_same_rows(rows_of(history.drop("load_date")), rows_of(days.store.table("gold_layer", "sales_by_country")))
     found = [r["load_date"] for r in ledger.collect()]
     assert len(found) == len(set(found)) > 90
+
+
+def test_partitions_follow_the_rows(spark, days, monkeypatch):
+    """More lines are loaded in more partitions; the session's own number is back afterwards."""
+    from functools import partial
+
+    from layercake.plans import cart_loads
+
+    key, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(cart_loads, "partitions_for", partial(cart_loads.partitions_for, each=2))
+    monkeypatch.setattr(CartDays, "_run", lambda *_: seen.append(int(spark.conf.get(key))))
+    monkeypatch.setattr(CartDays, "_show", lambda _: None)
+    lines = [line(k, "Lamp", "10", "1", "10") for k in range(99)]
+    days.load(*feeds(spark, [(0, user(1, "Ada", "Stone", "Texas", "United States", 0))], [(1, (10, 1, "9", lines))]))
+    assert seen == [50] and spark.conf.get(key) == before
