@@ -252,5 +252,6 @@ def sales_by_country_history_job(spark: SparkSession, data_dir: str) -> DataFram
     days = CartDays(store, f"cart_{uuid.uuid4().hex[:12]}")
     days.load(read_users(spark, data_dir), read_carts(spark, data_dir))
     history = days.country_history()
-    store.replace_partitions(history, "gold_layer", "sales_by_country_history", ["load_date"], None)
+    with partitions_for(spark, days.ledger().agg(F.sum("new_lines")).first()[0] or 0):
+        store.replace_partitions(history, "gold_layer", "sales_by_country_history", ["load_date"], None)
     return store.table("gold_layer", "sales_by_country_history").select(*history.columns)
