@@ -444,6 +444,17 @@ def test_tree_weighting_equals_recursion(spark, monkeypatch):
     assert found[9]["base_score"] == pytest.approx(expected)
 
 
+def test_probabilities_do_not_depend_on_blocks(docs, monkeypatch):
+    """Many small blocks find what one block finds; only texts and what was found for them are shuffled after the counts are stored."""
+    learned = docs.selectExpr("*", "doc_id % 3 != 0 AS learned")
+    one = language_model.score_texts(learned)
+    assert one._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2_000)
+    rows = lambda scored: sorted(scored.toPandas().fillna(-1).itertuples(index=False, name=None))
+    for a, b in zip(rows(one), rows(language_model.score_texts(learned)), strict=True):
+        assert a == pytest.approx(b, rel=1e-5)
+
+
 def test_probabilities_of_odd_rows(docs, nothing):
     scored = language_model.score_texts(docs.selectExpr("*", "true AS learned")).toPandas()
     assert len(scored) == docs.count() and (scored["score"] < 0).all()
