@@ -11,6 +11,7 @@ from layercake.functions import coerce_text_number
 from layercake.operators import agg_exact_sum
 from layercake.plans.cart_reports import LATEST
 from layercake.plans.carts import enriched_from_feeds, gold_input
+from layercake.session import checkpoint_dir
 from layercake.sources.feeds import read_carts, read_users
 
 
@@ -112,13 +113,16 @@ def revenue_change_by_country(users: DataFrame, carts: DataFrame) -> DataFrame:
         F.when(F.col("now").isNull(), -F.col("before")).alias("lost"), (F.col("now") - F.col("before")).alias("stayed"),
     )
     named = {"before": "previous_revenue", "now": "revenue", "new": "from_new", "lost": "from_lost", "stayed": "from_stayed"}
-    sums = parts.groupBy("country", "month").agg(*(F.sum(c).alias(name) for c, name in named.items()))
+    checkpoint_dir(carts.sparkSession)
+    # Read three times below, with a row for each country and month; the lines are read and joined once.
+    sums = parts.groupBy("country", "month").agg(*(F.sum(c).alias(name) for c, name in named.items())).checkpoint()
 
-    span = bought.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    # A month has revenue if anyone bought in it; the one after the last has only what it is compared with.
+    span = sums.where("revenue IS NOT NULL").agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
     if span["first"] is None or span["first"] == span["last"]:
         return sums.where("false")
     months = F.sequence(F.add_months(F.lit(span["first"]), 1), F.lit(span["last"]), F.expr("INTERVAL 1 MONTH"))
-    every = bought.select("country").distinct().select("country", F.explode(months).alias("month"))
+    every = sums.select("country").distinct().select("country", F.explode(months).alias("month"))
     amounts = (F.round(F.coalesce(name, F.lit(0.0)), 2).alias(name) for name in named.values())
     return every.join(sums, ["country", "month"], "left").select("country", "month", *amounts)
 

@@ -90,6 +90,25 @@ def test_revenue_changes(spark, users):
     assert cart_trends.revenue_change_by_country(users, spark.createDataFrame(rows[:1], CART)).count() == 0
 
 
+def test_revenue_changes_with_odd_rows(spark, users):
+    """Made-up carts: one pulled at no known time in a country without others, repeated ones, and lines without an owner or a title."""
+    place = F.when(F.col("id") == 2, "Elsewhere").otherwise("Here")
+    placed = users.withColumn("company", F.col("company").withField("address.country", place))
+    unowned = cart(4, None, at(4, 2), (7, "1", "50"))
+    rows = [cart(1, 1, at(3, 1), (7, "1", "10")), cart(2, 1, at(5, 1), (7, "1", "4"), (7, "1", "4")), cart(2, 1, at(5, 1), (7, "1", "4")),
+            cart(3, 2, None, (7, "1", "3")), unowned, (5, 1, "1", [(7, None, "1", "1", "9")], at(4, 1), at(4, 1), 1, 1), (6, 1, "1", None, at(6, 1), at(6, 1), 1, 1)]
+    found = cart_trends.revenue_change_by_country(placed, spark.createDataFrame(rows, CART))
+    april, may = date(2026, 4, 1), date(2026, 5, 1)
+    assert rows_of(found) == [("Elsewhere", april, 0.0, 0.0, 0.0, 0.0, 0.0), ("Elsewhere", may, 0.0, 0.0, 0.0, 0.0, 0.0),
+                              ("Here", april, 10.0, 0.0, 0.0, -10.0, 0.0), ("Here", may, 0.0, 4.0, 4.0, 0.0, 0.0)]
+
+
+def test_revenue_changes_read_the_feeds_once(spark, sf0001):
+    """The rows come from sums for each country and month, not from the lines again."""
+    plan = cart_trends.revenue_change_by_country_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+
+
 def test_quality_counts_add_up(spark, sf0001):
     found = {(r.feed, r.outcome): r.row_count for r in quality.data_quality_checks_job(spark, sf0001).collect()}
     users, carts, survey = read_users(spark, sf0001), read_carts(spark, sf0001), read_survey(spark, sf0001)
